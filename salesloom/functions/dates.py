@@ -25,14 +25,14 @@ def parse_order_date(text: str | Column) -> Column:
     the calendar lacks (``2019-02-30``), gives null instead of failing."""
     t = _col(text)
     return (
-        F.when(t.rlike(_MONTH_FIRST), F.try_to_date(t, F.lit("M/d/yyyy")))
-        .when(t.rlike(_ISO), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+        F.when(t.rlike(_MONTH_FIRST), F.try_to_date(t, "M/d/yyyy"))
+        .when(t.rlike(_ISO), F.try_to_date(t, "yyyy-MM-dd"))
     )
 
 
 def parse_date(text: str | Column, fmt: str = "M/d/yyyy") -> Column:
     """Date from text in one explicit pattern; unparseable text gives null."""
-    return F.try_to_date(_col(text), F.lit(fmt))
+    return F.try_to_date(_col(text), fmt)
 
 
 def month_name(date: str | Column) -> Column:
