@@ -403,7 +403,3 @@ SELECT region, sum(sales) AS total_sales, sum(profit) AS total_profit,
        sum(profit) FILTER (WHERE profit < 0) AS loss_profit
 FROM v GROUP BY region
 """
-
-LABEL_PROFITABLE_LINES_SQL = SALES_VIEW_SQL + """
-SELECT row_id, profit, CASE WHEN profit >= 0 THEN 1 ELSE 0 END AS is_profit FROM v
-"""

@@ -213,3 +213,137 @@ def legacy_clean_load(spark: SparkSession, data_dir: str, run_root: str | None =
     for name, path in paths.items():
         warehouse.register_table(spark, name, path)
     return fact
+
+
+# Reference SQL (DuckDB) over the raw tables registered under their names.
+
+def _sql_date(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN CAST(try_strptime({col}, '%m/%d/%Y') AS DATE) "
+        f"WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END"
+    )
+
+
+def _sql_parts(col: str) -> str:
+    return (
+        f"CAST(day({col}) AS INTEGER) AS day, CAST(month({col}) AS INTEGER) AS month, "
+        f"strftime({col}, '%B') AS month_name, CAST(quarter({col}) AS INTEGER) AS quarter, "
+        f"CAST(year({col}) AS INTEGER) AS year"
+    )
+
+
+_SQL_SOURCE = ", ".join(
+    ["order_id", "order_date", "ship_mode", "customer_id", "country", "city", "state", "region",
+     "product_id", "category", "sub_category", "sales", "quantity", "discount", "profit"]
+)
+_SQL_MEASURES = {
+    "sales": "CASE WHEN isnan(sales) THEN NULL ELSE sales END",
+    "quantity": "CAST(quantity AS DOUBLE)",
+    "discount": "CASE WHEN isnan(discount) THEN NULL ELSE discount END",
+    "profit": "CASE WHEN isnan(profit) THEN NULL ELSE profit END",
+}
+_SQL_TEXT = ["order_id", "order_date", "ship_mode", "customer_id", "country", "city", "state",
+             "region", "product_id", "category", "sub_category"]
+_SQL_ALL = [("line_no", "bigint")] + [(c, "string") for c in _SQL_TEXT] + [
+    ("sales", "double"), ("quantity", "int"), ("discount", "double"), ("profit", "double"),
+    ("received_at", "timestamp")]
+
+PARSE_ORDER_DATES_SQL = f"""
+WITH p AS (SELECT line_no, {_sql_date('order_date')} AS order_date FROM order_lines)
+SELECT line_no, order_date, {_sql_parts('order_date')} FROM p
+"""
+
+NUMBER_ORDER_LINES_SQL = """
+SELECT line_no, CAST(row_number() OVER (ORDER BY line_no) AS BIGINT) AS position,
+       printf('ROW_%05d', row_number() OVER (ORDER BY line_no)) AS row_id
+FROM order_lines
+"""
+
+PREVIEW_LINES_SQL = "SELECT * FROM order_lines ORDER BY line_no LIMIT 5"
+
+CLEANSE_ORDER_LINES_SQL = """
+SELECT * FROM order_lines
+WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL
+  AND sales IS NOT NULL AND NOT isnan(sales) AND sales >= 0
+  AND discount IS NOT NULL AND NOT isnan(discount) AND discount BETWEEN 0 AND 1
+"""
+
+BUILD_DIM_DATE_SQL = f"""
+WITH p AS (SELECT line_no, {_sql_date('order_date')} AS d FROM order_lines),
+f AS (SELECT d, min(line_no) AS first FROM p WHERE d IS NOT NULL GROUP BY d)
+SELECT d AS order_date, CAST(row_number() OVER (ORDER BY first) AS BIGINT) AS date_id, {_sql_parts('d')}
+FROM f
+"""
+
+BUILD_DIM_PRODUCT_SQL = "SELECT DISTINCT product_id, category, sub_category FROM order_lines"
+
+BUILD_DIM_LOCATION_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY min(line_no)) AS BIGINT) AS location_id,
+       country, city, state, region
+FROM order_lines GROUP BY country, city, state, region
+"""
+
+BUILD_DIM_ORDER_SQL = f"""
+SELECT DISTINCT order_id, ship_mode, {_sql_date('order_date')} AS order_date FROM order_lines
+"""
+
+PREPARE_STAR_TABLES_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER (ORDER BY line_no) AS pos, {_sql_date('order_date')} AS d
+           FROM order_lines),
+dd AS (SELECT d, row_number() OVER (ORDER BY min(pos)) AS date_id FROM p WHERE d IS NOT NULL GROUP BY d),
+ll AS (SELECT country, city, state, region, row_number() OVER (ORDER BY min(pos)) AS location_id
+       FROM p GROUP BY country, city, state, region)
+SELECT printf('ROW_%05d', p.pos) AS row_id, p.customer_id, p.order_id, p.product_id,
+       CAST(dd.date_id AS BIGINT) AS date_id, CAST(ll.location_id AS BIGINT) AS location_id,
+       CASE WHEN isnan(p.sales) THEN NULL ELSE p.sales END AS sales, p.quantity, p.discount, p.profit
+FROM p
+LEFT JOIN dd ON p.d = dd.d
+LEFT JOIN ll ON p.country IS NOT DISTINCT FROM ll.country AND p.city IS NOT DISTINCT FROM ll.city
+            AND p.state IS NOT DISTINCT FROM ll.state AND p.region IS NOT DISTINCT FROM ll.region
+"""
+
+PROFILE_SHAPE_SQL = "SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(17 AS INTEGER) AS column_count FROM order_lines"
+
+PROFILE_SCHEMA_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS ordinal, '{t}' AS data_type, "
+    f"CAST(count({c}) AS BIGINT) AS non_null FROM order_lines"
+    for i, (c, t) in enumerate(_SQL_ALL)
+)
+
+PROFILE_NULLS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if t == "double" else "")
+    + ") AS BIGINT) AS missing FROM order_lines"
+    for c, t in _SQL_ALL
+) + "\n) WHERE missing > 0"
+
+PROFILE_DUPLICATES_SQL = f"""
+SELECT CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_SQL_SOURCE} FROM order_lines)) AS BIGINT)
+       AS duplicate_rows
+FROM order_lines
+"""
+
+PROFILE_CARDINALITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values FROM order_lines"
+    for c in _SQL_TEXT
+)
+
+PROFILE_DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(x) AS BIGINT) AS count, avg(x) AS mean, "
+    f"stddev_samp(x) AS std, min(x) AS min, quantile_cont(x, 0.25) AS q1, "
+    f"quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max "
+    f"FROM (SELECT {e} AS x FROM order_lines)"
+    for c, e in _SQL_MEASURES.items()
+)
+
+IQR_OUTLIERS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, q1, q3, q1 - 1.5 * (q3 - q1) AS lower_fence,
+       q3 + 1.5 * (q3 - q1) AS upper_fence,
+       (SELECT CAST(count(*) AS BIGINT) FROM (SELECT {e} AS x FROM order_lines)
+        WHERE x < b.q1 - 1.5 * (b.q3 - b.q1) OR x > b.q3 + 1.5 * (b.q3 - b.q1)) AS outliers
+FROM (SELECT quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3
+      FROM (SELECT {e} AS x FROM order_lines)) b"""
+    for c, e in _SQL_MEASURES.items()
+)

@@ -32,6 +32,7 @@ from salesloom.ml.features import (
     scaled_vector,
 )
 from salesloom.operators.views import sales_view_from_star
+from salesloom.plans.dashboard import SALES_VIEW_SQL
 from salesloom.session import cut_lineage, output_root
 from salesloom.sources.tables import read_star, read_table
 
@@ -302,6 +303,39 @@ def score_what_if(spark: SparkSession, data_dir: str, model_root: str | None = N
     return score_scenarios(spark, read_table(spark, data_dir, "what_if_inputs"), root)
 
 
+# Reference SQL (DuckDB) over the star tables and scenarios.
+
+_FEATURE_ROWS_SQL = SALES_VIEW_SQL + """,
+fr AS (SELECT *, CASE WHEN profit >= 0 THEN 1 ELSE 0 END AS is_profit FROM v
+       WHERE discount IS NOT NULL AND quantity IS NOT NULL AND sales IS NOT NULL AND category IS NOT NULL
+         AND sub_category IS NOT NULL AND ship_mode IS NOT NULL AND region IS NOT NULL),
+voc AS (SELECT (SELECT list(DISTINCT category ORDER BY category) FROM fr) AS c,
+               (SELECT list(DISTINCT sub_category ORDER BY sub_category) FROM fr) AS s,
+               (SELECT list(DISTINCT ship_mode ORDER BY ship_mode) FROM fr) AS m,
+               (SELECT list(DISTINCT region ORDER BY region) FROM fr) AS r)
+"""
+
+_FEATURES_SQL = """
+[CAST(discount AS DOUBLE), CAST(quantity AS DOUBLE), CAST(sales AS DOUBLE)]
+  || list_transform(voc.c, lambda l: CASE WHEN category = l THEN 1.0 ELSE 0.0 END)
+  || list_transform(voc.s, lambda l: CASE WHEN sub_category = l THEN 1.0 ELSE 0.0 END)
+  || list_transform(voc.m, lambda l: CASE WHEN ship_mode = l THEN 1.0 ELSE 0.0 END)
+  || list_transform(voc.r, lambda l: CASE WHEN region = l THEN 1.0 ELSE 0.0 END)
+"""
+
+LABEL_PROFITABLE_LINES_SQL = SALES_VIEW_SQL + """
+SELECT row_id, profit, CASE WHEN profit >= 0 THEN 1 ELSE 0 END AS is_profit FROM v
+"""
+
+BUILD_FEATURE_TABLE_SQL = _FEATURE_ROWS_SQL + f"""
+SELECT row_id, is_profit, CAST({_FEATURES_SQL} AS DOUBLE[]) AS features FROM fr, voc
+"""
+
+ALIGN_SCENARIO_FEATURES_SQL = _FEATURE_ROWS_SQL + f"""
+SELECT scenario_id, CAST({_FEATURES_SQL} AS DOUBLE[]) AS features FROM what_if_inputs, voc
+"""
+
+
 __all__ = [
     "NUMERIC_FEATURES", "MODEL_NAMES", "prepare", "train_all", "score_scenarios",
 ]

@@ -96,7 +96,8 @@ def parse_csv_lines(
 
 def read_csv_files(spark, path: str, schema=None) -> DataFrame:
     """Headed CSV files as typed rows. Values keep their spaces, an empty
-    field is null, a doubled quote inside quotes is one quote. Without a
+    field is null while ``""`` is an empty string, and a doubled quote
+    inside quotes is one quote. Without a
     schema every column is read as text."""
     reader = (
         spark.read.option("header", "true")
@@ -104,6 +105,9 @@ def read_csv_files(spark, path: str, schema=None) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
+        # An unquoted empty field is null; a quoted one ("") is an empty string.
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
     )
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")

@@ -3,6 +3,7 @@ DuckDB connection with the tables registered under their own names."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -68,7 +69,15 @@ def duck_mid(mid_dir):
     return duck_for(mid_dir)
 
 
+def _plain(x):
+    """Timestamps as naive UTC, so both engines' values compare."""
+    if isinstance(x, datetime.datetime) and x.tzinfo is not None:
+        return x.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return x
+
+
 def _close(a, b) -> bool:
+    a, b = _plain(a), _plain(b)
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b
@@ -80,7 +89,9 @@ def _close(a, b) -> bool:
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else (round(x, 4) if isinstance(x, float) else x)) for x in row)
+    return tuple(
+        (x is None, "" if x is None else (round(x, 4) if isinstance(x, float) else _plain(x))) for x in row
+    )
 
 
 def assert_same_rows(spark_df, con, sql: str) -> None:
