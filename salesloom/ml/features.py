@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions import profit_label
-from salesloom.operators.keys import number_rows
+from salesloom.operators.keys import number_rows_counted
 
 NUMERIC_FEATURES = ["discount", "quantity", "sales"]
 CATEGORICAL_FEATURES = ["category", "sub_category", "ship_mode", "region"]
@@ -109,8 +109,7 @@ def assign_split(rows: DataFrame, seed: int = DEFAULT_SEED, test_fraction: float
     """Adds ``rid`` (a unique 1..n rank in seeded pseudo-random order) and
     ``is_test``: exactly ceil(test_fraction * n) rows are test. The result
     depends only on the seed and the rows, not on partitioning."""
-    ranked = number_rows(rows, split_key(seed), "rid")
-    n = ranked.agg(F.max("rid")).first()[0] or 0
+    ranked, n = number_rows_counted(rows, split_key(seed), "rid")
     n_test = _ceil_fraction(n, test_fraction)
     return ranked.withColumn("is_test", F.col("rid") <= F.lit(n_test))
 

@@ -7,7 +7,8 @@ partition; a row's index inside its partition comes from
 in the lower 33), each partition's row count is aggregated into a table with
 one row per partition, and the running total of those counts is the offset
 of the partition. Only the per-partition counts (one row per partition, a
-bounded table) are broadcast; the data is shuffled once.
+bounded table) reach the driver, and come back as a literal array of
+offsets; the data is shuffled once.
 
 The range-partitioned rows are materialised once (checkpointed to the
 shared checkpoint folder) before partitions are counted: the range
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.session import cut_lineage, shuffle_partitions
@@ -44,25 +45,39 @@ def number_rows(
 ) -> DataFrame:
     """Adds ``position_col``: 1..n in the order of ``order_by``, gap-free over
     the whole DataFrame whatever its partitioning. Nulls sort first."""
+    return number_rows_counted(df, order_by, position_col, partitions)[0]
+
+
+def number_rows_counted(
+    df: DataFrame,
+    order_by: str | Column | Sequence[str | Column],
+    position_col: str = "position",
+    partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """:func:`number_rows` and the total row count, which the partition
+    counts give for free."""
     keys = _cols(order_by)
     n = partitions or shuffle_partitions(df.sparkSession)
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = ordered.withColumn("_rid", F.monotonically_increasing_id()).select(
         "*",
-        F.shiftright(F.col("_rid"), _LOCAL_BITS).alias("_part"),
+        F.shiftright(F.col("_rid"), _LOCAL_BITS).cast("int").alias("_part"),
         F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
     )
     # The range boundaries are sampled when the exchange is planned, so the
     # counts and the rows must come from one materialisation of it.
     tagged = cut_lineage(tagged)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a running total over at most ``n`` rows.
-    before = Window.partitionBy(F.lit(0)).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(
-        position_col, (F.col("_offset") + F.col("_local") + 1).cast("long")
-    ).drop("_rid", "_part", "_local", "_offset")
+    # One row per partition: a bounded table, collected to compute offsets.
+    counts = dict(tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    parts = max(counts, default=-1) + 1
+    offsets, total = [], 0
+    for p in range(parts):
+        offsets.append(total)
+        total += counts.get(p, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part") + 1) \
+        if parts else F.lit(0).cast("long")
+    numbered = tagged.withColumn(position_col, (offset + F.col("_local") + 1).cast("long"))
+    return numbered.drop("_rid", "_part", "_local"), total
 
 
 def first_seen_ids(

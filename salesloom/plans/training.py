@@ -71,8 +71,9 @@ class Prepared:
 def prepare(view: DataFrame, seed: int = DEFAULT_SEED) -> Prepared:
     rows = feature_rows(view)
     vocab = fit_vocabulary(rows)
+    # The split reads a checkpoint, so encoding on top of it is map-only.
     split = assign_split(rows, seed)
-    encoded = cut_lineage(encode(split, vocab, keep=("rid", "row_id", LABEL, "is_test")))
+    encoded = encode(split, vocab, keep=("rid", "row_id", LABEL, "is_test"))
     scaling = fit_scaling(encoded.filter(~F.col("is_test")), vocab.size)
     return Prepared(encoded.withColumn("scaled", scaled_vector(scaling)), vocab, scaling)
 
