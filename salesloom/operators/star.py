@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from salesloom.functions import calendar_parts, nan_to_null, padded_id, parse_order_date
 from salesloom.operators.keys import attach_ids, first_seen_ids, number_rows
-from salesloom.session import cut_lineage
 from salesloom.sources.tables import LOCATION_COLUMNS
 
 FACT_COLUMNS = [
@@ -135,19 +134,17 @@ def build_star(
     order_by: str | list[str] = "line_no",
     width: int = 5,
     strict: bool = False,
-    materialize: bool = True,
 ) -> Star:
     """The star schema of ``lines``: positions by ``order_by``, first-seen
     date and location ids, distinct product and order rows, one fact per line.
 
-    With ``materialize`` the numbered lines are checkpointed once (see
-    :func:`salesloom.session.cut_lineage`), because every table reads them.
+    The numbering materialises the range-partitioned lines once (see
+    :func:`salesloom.operators.keys.number_rows`); every table is derived
+    from that materialisation without repeating the shuffle.
     """
     dated = with_order_date(lines)
     numbered = number_lines(dated, order_by, width)
-    if materialize:
-        numbered = cut_lineage(numbered)
-        dated = numbered.drop("position", "row_id")
+    dated = numbered.drop("position", "row_id")
     dates = dim_date(numbered, "position")
     locations = dim_location(numbered, "position")
     fact = fact_sales(numbered, dates, locations, strict=strict).drop("position")

@@ -141,7 +141,6 @@ def prepare_star(spark: SparkSession, lines: DataFrame, run_root: str) -> StarRu
     registered under their names; the input profiles and the category and
     region reports of the new star are written beside them.
     """
-    lines = cut_lineage(lines)
     profiles = {
         "profile_shape": profiling.profile_shape(lines),
         "profile_schema": profiling.profile_schema(lines),
@@ -162,8 +161,8 @@ def prepare_star(spark: SparkSession, lines: DataFrame, run_root: str) -> StarRu
         "sales_by_region": reports.sales_by_region(view),
         "quantity_by_sub_category": reports.quantity_by_sub_category(view),
     }
-    for name, df in {**profiles, **summaries}.items():
-        warehouse.write_table(df.coalesce(1), f"{run_root}/reports/{name}")
+    warehouse.write_tables({f"{run_root}/reports/{name}": df.coalesce(1)
+                            for name, df in {**profiles, **summaries}.items()})
     return StarRun(paths=paths, profiles=profiles, reports=summaries)
 
 
