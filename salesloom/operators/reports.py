@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions import (
@@ -288,3 +288,95 @@ def region_scorecard(view: DataFrame) -> DataFrame:
         (F.col("loss_lines") * 100.0 / F.col("lines")).alias("loss_share"),
         "loss_profit",
     ).orderBy(F.col("total_sales").desc_nulls_last(), F.col("region").asc_nulls_last())
+
+
+# One-pass dashboard ------------------------------------------------------------
+
+#: Grain of the dashboard cube: every panel groups by a subset of these.
+CUBE_KEYS = ["year", "month", "month_name", "category", "region", "city", "state", "discount"]
+
+
+def dashboard_cube(view_with_month: DataFrame) -> DataFrame:
+    """The filtered view rolled up to :data:`CUBE_KEYS` with additive
+    measures, so every panel is an aggregation of this (much smaller) table
+    instead of another pass over the facts."""
+    v = with_position(view_with_month)
+    loss = is_loss("profit")
+    return v.groupBy(*CUBE_KEYS).agg(
+        F.sum("sales").alias("sum_sales"),
+        F.sum("profit").alias("sum_profit"),
+        F.count("profit").alias("n_profit"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(loss).alias("n_loss"),
+        F.sum(F.when(loss, F.col("profit"))).alias("sum_loss"),
+        F.sum("profit_margin_pct").alias("sum_margin"),
+        F.count("profit_margin_pct").alias("n_margin"),
+        F.min("position").alias("first_position"),
+    )
+
+
+def _mean(total: str, count: str) -> Column:
+    return F.try_divide(F.sum(total), F.sum(count).cast("double"))
+
+
+def panels_from_cube(cube: DataFrame, distinct_rows: DataFrame, years: Sequence[int] = ()) -> dict[str, DataFrame]:
+    """Every dashboard panel from the cube; ``distinct_rows`` is the one-row
+    count of distinct row ids, the only measure the cube cannot add up."""
+    spark = cube.sparkSession
+    totals = cube.agg(
+        F.sum("sum_sales").alias("total_sales"),
+        F.sum("sum_profit").alias("total_profit"),
+        _mean("sum_margin", "n_margin").alias("avg_profit_margin"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("total_rows"),
+        F.coalesce(F.sum("n_loss"), F.lit(0)).cast("long").alias("loss_rows"),
+    )
+    # Both sides are single rows; a constant key joins them.
+    kpis = totals.withColumn("_one", F.lit(1)).join(
+        F.broadcast(distinct_rows.withColumn("_one", F.lit(1))), "_one"
+    ).select("total_sales", "total_profit", "total_orders", "avg_profit_margin")
+    losses = totals.select(
+        "loss_rows", "total_rows",
+        F.bround(F.try_divide(F.col("loss_rows") * 100.0, F.col("total_rows")), 2).alias("loss_pct"),
+    )
+    desc, asc = (lambda c: F.col(c).desc_nulls_last()), (lambda c: F.col(c).asc_nulls_last())
+    if years:
+        year = spark.createDataFrame([(int(years[0]),)], "year int")
+    else:
+        year = cube.agg(
+            F.min_by("year", F.struct(F.col("first_position"), F.col("year"))).alias("year"),
+            F.sum("n_rows").alias("_n"),
+        ).filter(F.col("_n") > 0).select(F.col("year").cast("int").alias("year"))
+    spine = year.select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    monthly = cube.join(F.broadcast(year), "year").groupBy("year", "month").agg(F.sum("sum_sales").alias("sales"))
+    monthly_sales = spine.join(monthly, ["year", "month"], "left").select(
+        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+        month_name_of_number("month").alias("month_name"), month_start("year", "month").alias("month_start"),
+        fill_zero("sales").cast("double").alias("sales"),
+    ).orderBy("month")
+    cities = cube.groupBy("city", "state").agg(F.sum("sum_sales").alias("total_sales"))
+    top = cities.orderBy(desc("total_sales"), asc("city"), asc("state")).limit(5).select(
+        "city", "state", "total_sales", city_label("city", "state").alias("city_state"))
+    lossy = cube.filter(F.col("n_loss") > 0)
+    return {
+        "kpis": kpis,
+        "kpi_text": format_kpi_strings(kpis, losses),
+        "sales_by_category": cube.groupBy("category").agg(F.sum("sum_sales").alias("total_sales"))
+        .orderBy(desc("total_sales"), asc("category")),
+        "monthly_sales": monthly_sales,
+        "top_cities": top,
+        "avg_margin_by_category": cube.groupBy("category").agg(
+            _mean("sum_margin", "n_margin").alias("avg_profit_margin"))
+        .orderBy(desc("avg_profit_margin"), asc("category")),
+        "loss_share": losses,
+        "loss_by_category": lossy.groupBy("category").agg(F.sum("sum_loss").alias("profit"))
+        .orderBy(asc("profit"), asc("category")),
+        "loss_by_region": lossy.groupBy("region").agg(F.sum("sum_loss").alias("profit"))
+        .orderBy(asc("profit"), asc("region")),
+        "profit_by_discount": cube.groupBy("discount").agg(_mean("sum_profit", "n_profit").alias("profit"))
+        .orderBy(asc("discount")),
+    }
+
+
+def distinct_row_ids(view: DataFrame) -> DataFrame:
+    """One row: the number of distinct non-null row ids."""
+    return view.agg(F.count_distinct("row_id").alias("total_orders"))

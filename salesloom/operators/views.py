@@ -50,11 +50,13 @@ def sales_view(
         *[c for c in extra_columns if c in dates.columns],
     )
     loc = locations.select("location_id", "country", "city", "state", "region")
+    # Fixed-size dimensions first: they are broadcast and their filters
+    # (year, region) cut facts before the joins that may need a shuffle.
     joined = (
-        f.join(o, "order_id")
-        .join(p, "product_id")
-        .join(d, "date_id")
+        f.join(d, "date_id")
         .join(loc, "location_id")
+        .join(p, "product_id")
+        .join(o, "order_id")
     )
     return joined.select(
         *SALES_VIEW_COLUMNS[:-1],

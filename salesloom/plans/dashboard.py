@@ -158,25 +158,14 @@ def dashboard_refresh(
 ) -> dict[str, DataFrame]:
     """Every dashboard panel for one filter choice, keyed by panel name.
 
-    The filtered view is computed once and kept in memory, so the panels
-    share one scan and one set of joins instead of each repeating them.
+    The filtered view is read once into a compact cube (see
+    :func:`salesloom.operators.reports.dashboard_cube`) that is kept in
+    memory; all panels aggregate the cube. Only the distinct row-id count
+    needs a second pass over the view.
     """
-    view = filtered_view(spark, data_dir, years, categories, regions, extra_columns=("month",)).persist()
-    kpis = reports.dashboard_kpis(view)
-    losses = reports.loss_share(view)
-    panels = {
-        "kpis": kpis,
-        "kpi_text": reports.format_kpi_strings(kpis, losses),
-        "sales_by_category": reports.sales_by_category(view),
-        "monthly_sales": reports.monthly_sales_filled(view, years),
-        "top_cities": reports.top_cities(view),
-        "avg_margin_by_category": reports.avg_margin_by_category(view),
-        "loss_share": losses,
-        "loss_by_category": reports.loss_by_category(view),
-        "loss_by_region": reports.loss_by_region(view),
-        "profit_by_discount": reports.profit_by_discount(view),
-    }
-    return panels
+    view = filtered_view(spark, data_dir, years, categories, regions, extra_columns=("month",))
+    cube = reports.dashboard_cube(view).persist()
+    return reports.panels_from_cube(cube, reports.distinct_row_ids(view), years)
 
 
 def dashboard_panels(spark, data_dir, years: Years = (), categories: Names = (), regions: Names = ()):
