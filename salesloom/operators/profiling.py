@@ -1,15 +1,16 @@
 """Data profiling of raw order lines.
 
 Each profile is one aggregation over all columns at once (one scan), then
-``explode``d into one row per column. Exact quartiles use ``percentile``
-(linear interpolation at position (count-1)*p), which sorts every value of
-a column inside the final aggregation; the ``approx_*`` variants use
+``explode``d into one row per column. Exact quartiles (linear
+interpolation at position (count-1)*p) come from a distributed sort of the
+values, never from one task holding a column; the ``approx_*`` variants use
 ``percentile_approx`` and ``approx_count_distinct`` sketches whose memory
-does not grow with the data, for inputs where the exact forms are too big.
+does not grow with the data, and need no sort.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesloom.functions import nan_to_null
+from salesloom.operators.keys import number_rows_counted
 from salesloom.sources.tables import MEASURE_COLUMNS, SOURCE_COLUMNS
 
 
@@ -30,6 +32,57 @@ def _measure(df: DataFrame, c: str) -> Column:
     return nan_to_null(x) if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)) else x
 
 
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles with linear interpolation between the sorted values at
+    positions floor((n-1)p) and ceil((n-1)p), per measure (NaN as null).
+
+    Values are unpivoted to (measure, value) and ranked by a distributed
+    sort (range partitioning, see :func:`salesloom.operators.keys.number_rows`);
+    only the rows at the needed ranks, at most two per quantile and measure,
+    are then brought together. No task ever holds a whole column.
+
+    Returns one row per measure: ``column_name``, ``count`` and one column
+    ``q<i>`` per probability.
+    """
+    cols = list(columns)
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("m"), _measure(df, c).alias("v")) for i, c in enumerate(cols)
+    ])).alias("_p")).select("_p.*").filter(F.col("v").isNotNull())
+    ranked, _ = number_rows_counted(long, ["m", "v"], "pos")
+    counts = {r["m"]: r["n"] for r in ranked.groupBy("m").agg(F.count(F.lit(1)).alias("n")).collect()}
+    start, wanted = {}, {}
+    offset = 0
+    for i in range(len(cols)):
+        start[i] = offset
+        n = counts.get(i, 0)
+        for p in probs:
+            if n:
+                lo = int(math.floor((n - 1) * p))
+                wanted.setdefault(i, set()).update({lo, min(lo + 1, n - 1)})
+        offset += n
+    positions = [start[i] + r + 1 for i, ranks in wanted.items() for r in ranks]
+    picked = {}
+    if positions:
+        for r in ranked.filter(F.col("pos").isin(positions)).select("m", "pos", "v").collect():
+            picked[(r["m"], r["pos"] - start[r["m"]] - 1)] = r["v"]
+    rows = []
+    for i, c in enumerate(cols):
+        n = counts.get(i, 0)
+        qs = []
+        for p in probs:
+            if not n:
+                qs.append(None)
+                continue
+            h = (n - 1) * p
+            lo = int(math.floor(h))
+            hi = min(lo + 1, n - 1)
+            a, b = picked[(i, lo)], picked[(i, hi)]
+            qs.append(float(a + (h - lo) * (b - a)))
+        rows.append((c, n, *qs))
+    names = ", ".join(f"q{j} double" for j in range(len(probs)))
+    return df.sparkSession.createDataFrame(rows, f"column_name string, count long, {names}")
+
+
 def profile_shape(df: DataFrame) -> DataFrame:
     """Row count (repeats included) and column count."""
     return df.agg(
@@ -118,17 +171,21 @@ def profile_describe(df: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS) ->
     structs = []
     for c in columns:
         x = _measure(df, c)
-        q = F.percentile(x, [0.25, 0.5, 0.75])
         structs.append(F.struct(
             F.lit(c).alias("column_name"),
             F.count(x).cast("long").alias("count"),
             F.avg(x).alias("mean"),
             F.stddev_samp(x).alias("std"),
             F.min(x).alias("min"),
-            F.get(q, 0).alias("q1"), F.get(q, 1).alias("median"), F.get(q, 2).alias("q3"),
             F.max(x).alias("max"),
         ))
-    return _explode_structs(df, structs)
+    moments = _explode_structs(df, structs)
+    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75]).select(
+        "column_name", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+    )
+    return moments.join(F.broadcast(quartiles), "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "q1", "median", "q3", "max"
+    )
 
 
 def approx_profile_quantiles(df: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS,
@@ -148,17 +205,18 @@ def approx_profile_quantiles(df: DataFrame, columns: Sequence[str] = MEASURE_COL
 
 
 def _fences(df: DataFrame, columns: Sequence[str], approx_accuracy: int | None) -> DataFrame:
-    structs = []
-    for c in columns:
-        x = _measure(df, c)
-        if approx_accuracy:
-            q = F.percentile_approx(x, [0.25, 0.75], approx_accuracy)
-        else:
-            q = F.percentile(x, [0.25, 0.75])
-        structs.append(F.struct(F.lit(c).alias("column_name"),
-                                F.get(q, 0).cast("double").alias("q1"),
-                                F.get(q, 1).cast("double").alias("q3")))
-    bounds = _explode_structs(df, structs)
+    if approx_accuracy:
+        structs = []
+        for c in columns:
+            q = F.percentile_approx(_measure(df, c), [0.25, 0.75], approx_accuracy)
+            structs.append(F.struct(F.lit(c).alias("column_name"),
+                                    F.get(q, 0).cast("double").alias("q1"),
+                                    F.get(q, 1).cast("double").alias("q3")))
+        bounds = _explode_structs(df, structs)
+    else:
+        bounds = exact_quantiles(df, columns, [0.25, 0.75]).select(
+            "column_name", F.col("q0").alias("q1"), F.col("q1").alias("q3")
+        )
     iqr = F.col("q3") - F.col("q1")
     return bounds.select(
         "column_name", "q1", "q3",
