@@ -63,29 +63,41 @@ def parse_csv_lines(
     if skip_header:
         body = body.filter(F.col("line_no") != 1)
     body = body.filter(F.trim(F.col("line")) != "")
-    split = body.select("file_name", "line_no", "line",
-                        F.split(F.col("line"), _SEPARATOR, -1).alias("_fields"))
-    fields = F.col("_fields")
-    staged = split.select(
-        "file_name", "line_no", "line", F.size(fields).alias("_n"),
-        *[_unquote(F.get(fields, i)).alias(c) for i, c in enumerate(columns)],
+    # Lines without quotes (most of them) split on every comma; only quoted
+    # lines need the look-ahead that skips commas inside quotes.
+    line = F.col("line")
+    fields = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.split(line, _SEPARATOR, -1))
+    split = body.select("file_name", "line_no", "line", fields.alias("_fields"))
+    # Each step reads the previous one's columns, so every field is taken
+    # out of the array, unquoted and trimmed exactly once.
+    raw = split.select(
+        "file_name", "line_no", "line", F.size("_fields").alias("_n"),
+        *[F.get(F.col("_fields"), i).alias(c) for i, c in enumerate(columns)],
+    )
+    unquoted = raw.select(
+        "file_name", "line_no", "line", "_n", *[_unquote(F.col(c)).alias(c) for c in columns],
+    )
+    numeric = DOUBLE_FIELDS + INT_FIELDS
+    trimmed = unquoted.select(
+        "*", *[_number_text(F.col(c)).alias(f"_t_{c}") for c in numeric],
+    )
+    typed = trimmed.select(
+        "*",
+        *[F.col(f"_t_{c}").try_cast("double").alias(f"_v_{c}") for c in DOUBLE_FIELDS],
+        *[F.when(F.col(f"_t_{c}").rlike(_INTEGER), F.col(f"_t_{c}").try_cast("int")).alias(f"_v_{c}")
+          for c in INT_FIELDS],
     )
-    numbers = {c: _number_text(F.col(c)) for c in DOUBLE_FIELDS + INT_FIELDS}
-    typed = {c: numbers[c].try_cast("double") for c in DOUBLE_FIELDS}
-    typed.update({
-        c: F.when(numbers[c].rlike(_INTEGER), numbers[c].try_cast("int")) for c in INT_FIELDS
-    })
     bad_number = F.lit(False)
-    for c in DOUBLE_FIELDS + INT_FIELDS:
-        bad_number = bad_number | (numbers[c].isNotNull() & typed[c].isNull())
+    for c in numeric:
+        bad_number = bad_number | (F.col(f"_t_{c}").isNotNull() & F.col(f"_v_{c}").isNull())
     reason = (
         F.when(F.col("_n") != len(columns), F.lit("field_count"))
         .when(bad_number, F.lit("bad_number"))
     )
-    checked = staged.select(
+    checked = typed.select(
         "file_name", "line_no", "line", reason.alias("reason"),
         *[F.col(c) for c in TEXT_COLUMNS],
-        *[typed[c].alias(c) for c in ["sales", "quantity", "discount", "profit"]],
+        *[F.col(f"_v_{c}").alias(c) for c in ["sales", "quantity", "discount", "profit"]],
     )
     rows = checked.filter(F.col("reason").isNull()).select("file_name", "line_no", *columns)
     quarantine = checked.filter(F.col("reason").isNotNull()).select(
