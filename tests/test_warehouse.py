@@ -72,3 +72,25 @@ def test_table_sizes_largest_first(spark, mid_dir):
     assert [r.table_name for r in rows][0] == "fact_sales"
     assert all(r.bytes > 0 and r.size for r in rows)
     assert [r.bytes for r in rows] == sorted((r.bytes for r in rows), reverse=True)
+
+
+def test_star_csv_round_trip_keeps_values(spark, mid_dir, scratch_dir):
+    from salesloom.sources.star_files import read_star_csv, write_star_csv
+    from salesloom.sources.tables import read_star
+    star = read_star(spark, mid_dir)
+    folder = f"{scratch_dir}/star_csv"
+    write_star_csv(star, folder)
+    back = read_star_csv(spark, folder)
+    for table, df in star.items():
+        assert back[table].columns == df.columns
+        assert back[table].exceptAll(df).count() == 0 and df.exceptAll(back[table]).count() == 0
+
+
+def test_snake_case_and_reset(spark, scratch_dir):
+    from salesloom.sources.star_files import reset_star, snake_case
+    assert [snake_case(h) for h in ["Order ID", "Sub-Category", "Ship Mode", "Profit"]] == \
+        ["order_id", "sub_category", "ship_mode", "profit"]
+    paths = reset_star(spark, f"{scratch_dir}/reset")
+    assert set(paths) == {"dimension_date", "dimension_product", "dimension_location",
+                          "dimension_order", "fact_sales"}
+    assert spark.table("fact_sales").count() == 0
