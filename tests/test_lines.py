@@ -154,3 +154,47 @@ def test_star_tables_are_registered(spark, mid_dir):
     assert {"dimension_date", "dimension_product", "dimension_location", "dimension_order", "fact_sales"} <= names
     counts = spark.table("fact_sales").agg(F.count("*")).first()[0]
     assert counts == spark.read.parquet(f"{mid_dir}/order_lines.parquet").count()
+
+
+def _python_date(text):
+    import datetime
+    import re
+    if text is None:
+        return None
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", text)
+    iso = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})", text)
+    try:
+        if m:
+            return datetime.date(int(m.group(3)), int(m.group(1)), int(m.group(2)))
+        if iso:
+            return datetime.date(int(iso.group(1)), int(iso.group(2)), int(iso.group(3)))
+    except ValueError:
+        return None
+    return None
+
+
+def test_legacy_load_matches_brute_force(spark, mid_dir):
+    raw = sorted(spark.read.parquet(f"{mid_dir}/csv_lines.parquet").collect(), key=lambda r: (r.file_name, r.line_no))
+    kept = []
+    for r in raw:
+        if r.line_no == 1 or r.line.strip() == "":
+            continue
+        row = _python_parse(r.line)
+        if row is None or None in (row["order_id"], row["product_id"], row["customer_id"]):
+            continue
+        if row["sales"] is None or row["sales"] < 0 or row["discount"] is None or not 0 <= row["discount"] <= 1:
+            continue
+        kept.append(row)
+    dates, places, want = {}, {}, []
+    for pos, row in enumerate(kept, start=1):
+        d = _python_date(row["order_date"])
+        if d is not None and d not in dates:
+            dates[d] = len(dates) + 1
+        place = (row["country"], row["city"], row["state"], row["region"])
+        places.setdefault(place, len(places) + 1)
+        if d is None:
+            continue
+        want.append((f"ROW_{pos:06d}", row["customer_id"], row["order_id"], row["product_id"], dates[d],
+                     places[place], row["sales"], row["quantity"], row["discount"], row["profit"]))
+    got = [tuple(r) for r in L.legacy_clean_load(spark, mid_dir).collect()]
+    assert sorted(got, key=lambda t: t[0]) == sorted(want, key=lambda t: t[0])
