@@ -392,3 +392,15 @@ SELECT region, sum(sales) AS total_sales, sum(profit) AS total_profit,
        sum(profit) FILTER (WHERE profit < 0) AS loss_profit
 FROM v GROUP BY region
 """
+
+FORMAT_KPI_STRINGS_SQL = SALES_VIEW_SQL + """,
+k AS (SELECT sum(sales) AS s, sum(profit) AS p, count(DISTINCT row_id) AS n, avg(profit_margin_pct) AS m,
+             count(*) FILTER (WHERE profit < 0) AS lr, count(*) AS tr FROM v)
+SELECT CASE WHEN s IS NULL THEN NULL ELSE '$' || format('{:,}', CAST(round_even(s, 0) AS BIGINT)) END AS sales_text,
+       CASE WHEN p IS NULL THEN NULL ELSE '$' || format('{:,}', CAST(round_even(p, 0) AS BIGINT)) END AS profit_text,
+       format('{:,}', n) AS orders_text,
+       CASE WHEN m IS NULL THEN NULL ELSE printf('%.2f%%', round_even(m, 2)) END AS margin_text,
+       lr || ' of ' || tr AS loss_text,
+       CASE WHEN tr = 0 THEN NULL ELSE printf('%.2f%%', round_even(lr * 100.0 / tr, 2)) END AS loss_pct_text
+FROM k
+"""

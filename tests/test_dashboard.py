@@ -11,7 +11,7 @@ REPORTS = [
     "avg_margin_by_category", "monthly_summary", "monthly_sales_trend",
     "default_year", "monthly_sales_filled", "loss_share", "loss_by_category",
     "loss_by_region", "loss_lines", "profit_by_discount", "dashboard_kpis",
-    "top_cities", "filter_options", "dependent_options", "empty_filter_check",
+    "top_cities", "filter_options", "dependent_options", "empty_filter_check", "format_kpi_strings",
     "category_scorecard", "region_scorecard",
 ]
 
