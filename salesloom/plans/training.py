@@ -69,7 +69,8 @@ class Prepared:
 
 
 def prepare(view: DataFrame, seed: int = DEFAULT_SEED) -> Prepared:
-    rows = feature_rows(view)
+    # Only what the split key and the features read is carried (and checkpointed).
+    rows = feature_rows(view).select("row_id", LABEL, *FEATURE_INPUTS, "profit")
     vocab = fit_vocabulary(rows)
     # The split reads a checkpoint, so encoding on top of it is map-only.
     split = assign_split(rows, seed)
