@@ -100,9 +100,11 @@ def encode(rows: DataFrame, vocab: Vocabulary, keep: Sequence[str] = ("row_id",
 
 def split_key(seed: int = DEFAULT_SEED) -> list[Column]:
     """Ordering that decides the split: a seeded hash of the row's content,
-    then the content itself, so equal rows are the only ties."""
+    then the content itself. Only equal rows tie; they are interchangeable,
+    and a seeded random last key keeps many copies of one row from landing
+    in a single range partition."""
     content = [F.col("row_id"), *[F.col(c) for c in FEATURE_INPUTS], F.col("profit")]
-    return [F.xxhash64(F.lit(seed), *content), *content]
+    return [F.xxhash64(F.lit(seed), *content), *content, F.rand(seed)]
 
 
 def assign_split(rows: DataFrame, seed: int = DEFAULT_SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:

@@ -48,7 +48,10 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("m"), _measure(df, c).alias("v")) for i, c in enumerate(cols)
     ])).alias("_p")).select("_p.*").filter(F.col("v").isNotNull())
-    ranked, _ = number_rows_counted(long, ["m", "v"], "pos")
+    # Equal values are interchangeable; a seeded random tie-breaker spreads a
+    # value shared by many rows over several range partitions.
+    long = long.withColumn("_tie", F.rand(17))
+    ranked, _ = number_rows_counted(long, ["m", "v", "_tie"], "pos")
     counts = {r["m"]: r["n"] for r in ranked.groupBy("m").agg(F.count(F.lit(1)).alias("n")).collect()}
     start, wanted = {}, {}
     offset = 0

@@ -198,3 +198,18 @@ def test_legacy_load_matches_brute_force(spark, mid_dir):
                      places[place], row["sales"], row["quantity"], row["discount"], row["profit"]))
     got = [tuple(r) for r in L.legacy_clean_load(spark, mid_dir).collect()]
     assert sorted(got, key=lambda t: t[0]) == sorted(want, key=lambda t: t[0])
+
+
+def test_exact_quantiles_with_a_hot_value(spark):
+    import numpy as np
+    from salesloom.operators.keys import number_rows
+    from salesloom.operators.profiling import exact_quantiles
+    # A made-up measure where one value holds 90 % of the rows.
+    values = [0.0] * 9000 + [float(i) for i in range(1, 1001)]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
+    got = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75, 0.95]).first()
+    want = np.percentile(np.array(values), [25, 50, 75, 95])
+    assert [got.q0, got.q1, got.q2, got.q3] == pytest.approx(list(want))
+    spread = number_rows(df.withColumn("_t", F.rand(3)), ["x", "_t"], "pos", partitions=8)
+    per_part = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_part) < 0.5 * len(values)
