@@ -321,7 +321,11 @@ def _mean(total: str, count: str) -> Column:
 
 def panels_from_cube(cube: DataFrame, distinct_rows: DataFrame, years: Sequence[int] = ()) -> dict[str, DataFrame]:
     """Every dashboard panel from the cube; ``distinct_rows`` is the one-row
-    count of distinct row ids, the only measure the cube cannot add up."""
+    count of distinct row ids, the only measure the cube cannot add up.
+
+    Panels are left unsorted (each is a handful of rows; a global sort per
+    panel would add a sampling job and a shuffle each), except the top-k,
+    which is a take-ordered."""
     spark = cube.sparkSession
     totals = cube.agg(
         F.sum("sum_sales").alias("total_sales"),
@@ -352,7 +356,7 @@ def panels_from_cube(cube: DataFrame, distinct_rows: DataFrame, years: Sequence[
         F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
         month_name_of_number("month").alias("month_name"), month_start("year", "month").alias("month_start"),
         fill_zero("sales").cast("double").alias("sales"),
-    ).orderBy("month")
+    )
     cities = cube.groupBy("city", "state").agg(F.sum("sum_sales").alias("total_sales"))
     top = cities.orderBy(desc("total_sales"), asc("city"), asc("state")).limit(5).select(
         "city", "state", "total_sales", city_label("city", "state").alias("city_state"))
@@ -360,20 +364,15 @@ def panels_from_cube(cube: DataFrame, distinct_rows: DataFrame, years: Sequence[
     return {
         "kpis": kpis,
         "kpi_text": format_kpi_strings(kpis, losses),
-        "sales_by_category": cube.groupBy("category").agg(F.sum("sum_sales").alias("total_sales"))
-        .orderBy(desc("total_sales"), asc("category")),
+        "sales_by_category": cube.groupBy("category").agg(F.sum("sum_sales").alias("total_sales")),
         "monthly_sales": monthly_sales,
         "top_cities": top,
         "avg_margin_by_category": cube.groupBy("category").agg(
-            _mean("sum_margin", "n_margin").alias("avg_profit_margin"))
-        .orderBy(desc("avg_profit_margin"), asc("category")),
+            _mean("sum_margin", "n_margin").alias("avg_profit_margin")),
         "loss_share": losses,
-        "loss_by_category": lossy.groupBy("category").agg(F.sum("sum_loss").alias("profit"))
-        .orderBy(asc("profit"), asc("category")),
-        "loss_by_region": lossy.groupBy("region").agg(F.sum("sum_loss").alias("profit"))
-        .orderBy(asc("profit"), asc("region")),
-        "profit_by_discount": cube.groupBy("discount").agg(_mean("sum_profit", "n_profit").alias("profit"))
-        .orderBy(asc("discount")),
+        "loss_by_category": lossy.groupBy("category").agg(F.sum("sum_loss").alias("profit")),
+        "loss_by_region": lossy.groupBy("region").agg(F.sum("sum_loss").alias("profit")),
+        "profit_by_discount": cube.groupBy("discount").agg(_mean("sum_profit", "n_profit").alias("profit")),
     }
 
 
