@@ -19,7 +19,6 @@ from salesloom.ml.features import (
     DEFAULT_SEED,
     FEATURE_INPUTS,
     LABEL,
-    NUMERIC_FEATURES,
     Scaling,
     Vocabulary,
     assign_split,
@@ -337,7 +336,3 @@ ALIGN_SCENARIO_FEATURES_SQL = _FEATURE_ROWS_SQL + f"""
 SELECT scenario_id, CAST({_FEATURES_SQL} AS DOUBLE[]) AS features FROM what_if_inputs, voc
 """
 
-
-__all__ = [
-    "NUMERIC_FEATURES", "MODEL_NAMES", "prepare", "train_all", "score_scenarios",
-]
