@@ -63,10 +63,18 @@ def local_session(
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Point the context at the session's ``spark.checkpoint.dir``; return it."""
+    """Point the context at the session's ``spark.checkpoint.dir``; return it.
+
+    Sessions without a local context (Spark Connect) use the server's own
+    checkpoint setting, so there is nothing to point.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if path and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return path
+    if path and not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path
 
 
