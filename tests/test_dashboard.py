@@ -54,3 +54,60 @@ def test_dashboard_panels_cover_every_panel(spark, mid_dir):
         "kpis", "loss_share", "monthly_sales", "sales_by_category", "top_cities",
         "avg_margin_by_category", "loss_by_category", "loss_by_region", "profit_by_discount",
     }
+
+
+@pytest.mark.parametrize("years", [(), (2020,)])
+def test_refresh_panels_equal_single_reports(spark, mid_dir, years):
+    import math
+    from salesloom.operators import reports as R
+    panels = D.dashboard_refresh(spark, mid_dir, years=years)
+    view = D.filtered_view(spark, mid_dir, years=years, extra_columns=("month",))
+    direct = {
+        "kpis": R.dashboard_kpis(view), "sales_by_category": R.sales_by_category(view),
+        "monthly_sales": R.monthly_sales_filled(view, years), "top_cities": R.top_cities(view),
+        "avg_margin_by_category": R.avg_margin_by_category(view), "loss_share": R.loss_share(view),
+        "loss_by_category": R.loss_by_category(view), "loss_by_region": R.loss_by_region(view),
+        "profit_by_discount": R.profit_by_discount(view),
+        "kpi_text": R.format_kpi_strings(R.dashboard_kpis(view), R.loss_share(view)),
+    }
+    for name, df in direct.items():
+        a = sorted((tuple(r) for r in panels[name].collect()), key=str)
+        b = sorted((tuple(r) for r in df.collect()), key=str)
+        assert len(a) == len(b), name
+        for ra, rb in zip(a, b):
+            for x, y in zip(ra, rb):
+                assert (math.isclose(x, y, rel_tol=1e-9) if isinstance(x, float) else x == y), (name, ra, rb)
+
+
+def test_odd_tables_match_sql(spark):
+    import os
+    from tests.conftest import data_root, duck_for
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    con = duck_for(odd)
+    for name in REPORTS + ["format_kpi_strings"]:
+        assert_same_rows(getattr(D, name)(spark, odd), con, getattr(D, name.upper() + "_SQL"))
+
+
+def test_hand_made_edge_rows(spark):
+    from salesloom.functions import is_loss, profit_label, row_margin
+    from salesloom.operators.cleansing import validate_ranges
+    from salesloom.operators.reports import top_cities
+    # Rows made up for the test.
+    rows = [(0.0, 5.0, 0.0), (None, 5.0, 1.0), (10.0, 0.0, -0.01), (10.0, None, 1.01),
+            (float("nan"), 1.0, None), (10.0, -1.0, 0.5)]
+    df = spark.createDataFrame(rows, "sales double, profit double, discount double")
+    got = df.select(row_margin().alias("m"), profit_label().alias("l"), is_loss().alias("x")).collect()
+    assert [r.m for r in got[:2]] == [0.0, 0.0]
+    assert [r.l for r in got[2:4]] == [1, 0] and [r.x for r in got[2:4]] == [False, False]
+    assert got[5].x is True and got[5].m == -10.0
+    kept = validate_ranges(spark.createDataFrame(
+        [(1.0, 0.0), (1.0, 1.0), (1.0, -0.01), (1.0, 1.01), (1.0, None), (float("nan"), 0.5)],
+        "sales double, discount double")).collect()
+    assert sorted(r.discount for r in kept) == [0.0, 1.0]
+    cities = spark.createDataFrame(
+        [("B", "S", 5.0), ("A", "T", 5.0), ("A", "S", 5.0), ("C", "S", 9.0), ("D", "S", 8.0),
+         ("E", "S", 7.0), ("F", "S", None)], "city string, state string, sales double")
+    top = [(r.city, r.state) for r in top_cities(cities).collect()]
+    assert top == [("C", "S"), ("D", "S"), ("E", "S"), ("A", "S"), ("A", "T")]

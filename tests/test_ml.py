@@ -59,13 +59,15 @@ def test_knn_matches_brute_force(prepared):
     pred = {r.rid: r for r in TR.knn_predictions(prepared).collect()}
     train = prepared.train.select("row_id", "is_profit", "scaled").collect()
     x = np.array([r.scaled for r in train])
-    ids = [r.row_id for r in train]
+    order_of_id = {rid: i for i, rid in enumerate(sorted({r.row_id for r in train}))}
+    id_rank = np.array([order_of_id[r.row_id] for r in train])
     labels = np.array([r.is_profit for r in train])
-    test = prepared.test.select("rid", "scaled").orderBy("rid").limit(200).collect()
+    test = prepared.test.select("rid", "scaled").collect()
+    assert len(pred) == len(test)
     for r in test:
         d = ((x - np.array(r.scaled)) ** 2).sum(1)
-        order = sorted(range(len(ids)), key=lambda i: (d[i], ids[i]))[:5]
-        share = labels[order].mean()
+        nearest = np.lexsort((id_rank, d))[:5]
+        share = labels[nearest].mean()
         assert pred[r.rid].prediction == int(share > 0.5)
         assert math.isclose(pred[r.rid].probability, share)
 
