@@ -101,17 +101,20 @@ def encode(rows: DataFrame, vocab: Vocabulary, keep: Sequence[str] = ("row_id",
 def split_key(seed: int = DEFAULT_SEED) -> list[Column]:
     """Ordering that decides the split: a seeded hash of the row's content,
     then the content itself. Only equal rows tie; they are interchangeable,
-    and a seeded random last key keeps many copies of one row from landing
-    in a single range partition."""
+    and a seeded random last key (column ``_tie``, added by
+    :func:`assign_split`) keeps many copies of one row from landing in a
+    single range partition."""
     content = [F.col("row_id"), *[F.col(c) for c in FEATURE_INPUTS], F.col("profit")]
-    return [F.xxhash64(F.lit(seed), *content), *content, F.rand(seed)]
+    return [F.xxhash64(F.lit(seed), *content), *content, F.col("_tie")]
 
 
 def assign_split(rows: DataFrame, seed: int = DEFAULT_SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Adds ``rid`` (a unique 1..n rank in seeded pseudo-random order) and
     ``is_test``: exactly ceil(test_fraction * n) rows are test. The result
     depends only on the seed and the rows, not on partitioning."""
-    ranked, n = number_rows_counted(rows, split_key(seed), "rid")
+    tied = rows.withColumn("_tie", F.rand(seed))
+    ranked, n = number_rows_counted(tied, split_key(seed), "rid")
+    ranked = ranked.drop("_tie")
     n_test = _ceil_fraction(n, test_fraction)
     return ranked.withColumn("is_test", F.col("rid") <= F.lit(n_test))
 
