@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesloom.operators import reports, views
+from salesloom.session import cut_lineage
 from salesloom.sources.tables import read_star, read_table
 
 Years = Sequence[int]
@@ -159,12 +160,13 @@ def dashboard_refresh(
     """Every dashboard panel for one filter choice, keyed by panel name.
 
     The filtered view is read once into a compact cube (see
-    :func:`salesloom.operators.reports.dashboard_cube`) that is kept in
-    memory; all panels aggregate the cube. Only the distinct row-id count
-    needs a second pass over the view.
+    :func:`salesloom.operators.reports.dashboard_cube`), checkpointed so the
+    panels read it without recomputing it or pinning executor memory across
+    refreshes. Only the distinct row-id count needs a second pass over the
+    view.
     """
     view = filtered_view(spark, data_dir, years, categories, regions, extra_columns=("month",))
-    cube = reports.dashboard_cube(view).persist()
+    cube = cut_lineage(reports.dashboard_cube(view))
     return reports.panels_from_cube(cube, reports.distinct_row_ids(view), years)
 
 
