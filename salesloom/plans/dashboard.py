@@ -156,17 +156,21 @@ def dashboard_refresh(
     years: Years = (),
     categories: Names = (),
     regions: Names = (),
+    materialize: bool = True,
 ) -> dict[str, DataFrame]:
     """Every dashboard panel for one filter choice, keyed by panel name.
 
     The filtered view is read once into a compact cube (see
-    :func:`salesloom.operators.reports.dashboard_cube`), checkpointed so the
-    panels read it without recomputing it or pinning executor memory across
-    refreshes. Only the distinct row-id count needs a second pass over the
-    view.
+    :func:`salesloom.operators.reports.dashboard_cube`) and every panel
+    aggregates the cube; only the distinct row-id count needs a second pass
+    over the view. With ``materialize`` the cube is checkpointed, so panels
+    fetched one by one do not recompute it and nothing stays pinned in
+    executor memory between refreshes.
     """
     view = filtered_view(spark, data_dir, years, categories, regions, extra_columns=("month",))
-    cube = cut_lineage(reports.dashboard_cube(view))
+    cube = reports.dashboard_cube(view)
+    if materialize:
+        cube = cut_lineage(cube)
     return reports.panels_from_cube(cube, reports.distinct_row_ids(view), years)
 
 
@@ -178,7 +182,11 @@ def dashboard_panels(spark, data_dir, years: Years = (), categories: Names = (),
     the panel's display order. Every panel is an aggregate, so the ranking
     windows run over a handful of rows.
     """
-    panels = dashboard_refresh(spark, data_dir, years, categories, regions)
+    # The cube is cached while the (small) long table is materialised, then
+    # released, so repeated refreshes pin nothing.
+    view = filtered_view(spark, data_dir, years, categories, regions, extra_columns=("month",))
+    cube = reports.dashboard_cube(view).persist()
+    panels = reports.panels_from_cube(cube, reports.distinct_row_ids(view), years)
 
     def rows(panel: str, df: DataFrame, label, value, order) -> DataFrame:
         w = Window.partitionBy(F.lit(panel)).orderBy(*order)
@@ -218,6 +226,8 @@ def dashboard_panels(spark, data_dir, years: Years = (), categories: Names = (),
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
+    out = cut_lineage(out)
+    cube.unpersist()
     return out
 
 

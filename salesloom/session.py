@@ -86,8 +86,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     persisted in memory and on disk.
     """
     if ensure_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        # Cached while checkpointing: writing the checkpoint then reads the
+        # cache instead of computing the data a second time.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def output_root(spark: SparkSession, name: str) -> str:
