@@ -202,20 +202,38 @@ def model_evaluation_report(spark: SparkSession, data_dir: str, model_root: str
 
 # Reloading and scoring ----------------------------------------------------------
 
-def score_all_models(spark: SparkSession, rows: DataFrame, model_root: str, schema: store.FeatureSchema) -> DataFrame:
-    """Score ``rows`` (rid, row_id, is_profit, features) with the four
-    models saved under ``model_root``; (model, rid, prediction, probability)."""
-    scaled = rows.withColumn("scaled", scaled_vector(schema.scaling))
+@dataclass
+class ModelSet:
+    """The four fitted models with the feature schema they were fitted on."""
+
+    forest: object
+    tree: object
+    svm: models.SvmModel
+    knn_rows: DataFrame  # scaled training rows: row_id, is_profit, scaled
+    schema: store.FeatureSchema
+
+
+def load_models(spark: SparkSession, model_root: str) -> ModelSet:
+    """The four models and their schema as saved under ``model_root``."""
+    return ModelSet(
+        forest=store.load_forest(f"{model_root}/random_forest"),
+        tree=store.load_tree(f"{model_root}/decision_tree"),
+        svm=store.load_svm(spark, f"{model_root}/svm"),
+        knn_rows=store.load_knn(spark, f"{model_root}/knn"),
+        schema=store.load_schema(spark, f"{model_root}/schema"),
+    )
+
+
+def score_all_models(rows: DataFrame, fitted: ModelSet) -> DataFrame:
+    """Score ``rows`` (rid, row_id, is_profit, features) with all four
+    models; (model, rid, prediction, probability)."""
+    scaled = rows.withColumn("scaled", scaled_vector(fitted.schema.scaling))
     keep = ["rid"]
-    forest = store.load_forest(f"{model_root}/random_forest")
-    tree = store.load_tree(f"{model_root}/decision_tree")
-    svm = store.load_svm(spark, f"{model_root}/svm")
-    train = store.load_knn(spark, f"{model_root}/knn")
     outs = {
-        "random_forest": models.predict_mllib(forest, rows, keep),
-        "decision_tree": models.predict_mllib(tree, rows, keep),
-        "svm": svm.predict(scaled, keep),
-        "knn": knn.knn_predict(train, _qid(scaled).select("qid", "row_id", LABEL, "scaled"))
+        "random_forest": models.predict_mllib(fitted.forest, rows, keep),
+        "decision_tree": models.predict_mllib(fitted.tree, rows, keep),
+        "svm": fitted.svm.predict(scaled, keep),
+        "knn": knn.knn_predict(fitted.knn_rows, _qid(scaled).select("qid", "row_id", LABEL, "scaled"))
         .withColumnRenamed("qid", "rid").select("rid", "prediction", "probability"),
     }
     out = None
@@ -227,15 +245,19 @@ def score_all_models(spark: SparkSession, rows: DataFrame, model_root: str, sche
 
 def save_and_reload_model(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """Train and save the four models, reload them in a new session and
-    count feature rows whose prediction or probability differ."""
+    count feature rows whose prediction or probability differ between the
+    models as trained and as reloaded."""
     root = model_root or output_root(spark, "save_and_reload_model")
     run = train_all(spark, sales_view(spark, data_dir), root)
     rows_path = f"{root}/scored_rows"
     run.prepared.rows.select("rid", "row_id", LABEL, "features").write.parquet(rows_path)
-    live = score_all_models(spark, spark.read.parquet(rows_path), root, run.prepared.schema)
+    live_models = ModelSet(
+        forest=run.fitted["random_forest"], tree=run.fitted["decision_tree"], svm=run.fitted["svm"],
+        knn_rows=run.prepared.train.select("row_id", LABEL, "scaled"), schema=run.prepared.schema,
+    )
+    live = score_all_models(spark.read.parquet(rows_path), live_models)
     fresh = spark.newSession()
-    reloaded = score_all_models(fresh, fresh.read.parquet(rows_path), root,
-                                store.load_schema(fresh, f"{root}/schema"))
+    reloaded = score_all_models(fresh.read.parquet(rows_path), load_models(fresh, root))
     # Compare in one session: the reloaded scores are written, then read back.
     reloaded_path = f"{root}/reloaded_scores"
     reloaded.write.parquet(reloaded_path)
