@@ -47,10 +47,11 @@ def start_daily_sales(
     available_now: bool = False,
     processing_time: str = "10 seconds",
     grace_days: int = 7,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the running aggregation; every micro-batch appends its updated
     rows, tagged with the batch id, to ``changelog``."""
-    totals = daily_totals(counted_lines(read_landing(spark, landing), grace_days))
+    totals = daily_totals(counted_lines(read_landing(spark, landing, max_files_per_trigger), grace_days))
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(changelog)
