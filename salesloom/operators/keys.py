@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.session import cut_lineage, shuffle_partitions
+from salesloom.session import cut_lineage
 
 _LOCAL_BITS = 33
 
@@ -57,8 +57,11 @@ def number_rows_counted(
     """:func:`number_rows` and the total row count, which the partition
     counts give for free."""
     keys = _cols(order_by)
-    n = partitions or shuffle_partitions(df.sparkSession)
-    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions to the data; it only merges neighbouring ranges, so the
+    # partition order still follows the key order.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys)
     tagged = ordered.withColumn("_rid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright(F.col("_rid"), _LOCAL_BITS).cast("int").alias("_part"),

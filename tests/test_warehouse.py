@@ -58,9 +58,11 @@ def test_export_round_trip_keeps_spaces_commas_quotes(spark, scratch_dir):
 
 
 def test_clustered_layout_has_narrow_file_ranges(spark, mid_dir, scratch_dir):
-    from salesloom.sources.warehouse import file_key_ranges
+    from salesloom.sources.warehouse import FACT_CLUSTER_KEYS, clustered_write, file_key_ranges
     path = f"{scratch_dir}/clustered_fact"
-    W.cluster_fact_layout(spark, mid_dir, path)
+    fact = spark.read.parquet(f"{mid_dir}/fact_sales.parquet")
+    clustered_write(fact, path, FACT_CLUSTER_KEYS, max_records_per_file=1000)
+    assert spark.read.parquet(path).count() == fact.count()
     ranges = sorted((r.min_key, r.max_key) for r in file_key_ranges(spark, path, "date_id").collect()
                     if r.min_key is not None)
     assert len(ranges) > 1
