@@ -182,11 +182,9 @@ def dashboard_panels(spark, data_dir, years: Years = (), categories: Names = (),
     the panel's display order. Every panel is an aggregate, so the ranking
     windows run over a handful of rows.
     """
-    # The cube is cached while the (small) long table is materialised, then
-    # released, so repeated refreshes pin nothing.
-    view = filtered_view(spark, data_dir, years, categories, regions, extra_columns=("month",))
-    cube = reports.dashboard_cube(view).persist()
-    panels = reports.panels_from_cube(cube, reports.distinct_row_ids(view), years)
+    # The cube is checkpointed once; every panel reads it, and nothing stays
+    # pinned in executor memory between refreshes.
+    panels = dashboard_refresh(spark, data_dir, years, categories, regions, materialize=True)
 
     def rows(panel: str, df: DataFrame, label, value, order) -> DataFrame:
         w = Window.partitionBy(F.lit(panel)).orderBy(*order)
@@ -226,8 +224,6 @@ def dashboard_panels(spark, data_dir, years: Years = (), categories: Names = (),
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    out = cut_lineage(out)
-    cube.unpersist()
     return out
 
 

@@ -63,36 +63,38 @@ def local_session(
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Point the context at the session's ``spark.checkpoint.dir``; return it.
+    """The folder lineage cuts are written to; returns it.
 
-    Sessions without a local context (Spark Connect) use the server's own
-    checkpoint setting, so there is nothing to point.
+    It is the session's ``spark.checkpoint.dir``. When that is unset, a
+    ``checkpoints`` folder under ``spark.sql.warehouse.dir`` (shared storage
+    on a cluster) is used. Sessions without a local context (Spark Connect)
+    use the server's own checkpoint setting.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     try:
         context = spark.sparkContext
     except Exception:
         return path
-    if path and not context.getCheckpointDir():
-        context.setCheckpointDir(path)
+    current = context.getCheckpointDir()
+    if current:
+        return current
+    if not path:
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/salesloom/checkpoints"
+    context.setCheckpointDir(path)
     return path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably so later stages do not recompute it.
 
-    With a shared checkpoint folder the data is checkpointed there, which
-    survives the loss of executors. Without one (a bare local session) it is
-    persisted in memory and on disk.
+    The data is checkpointed to the shared checkpoint folder, which survives
+    the loss of executors. (Caching is avoided on purpose: a cached plan
+    keeps all its shuffle partitions, while a checkpointed one lets adaptive
+    execution merge small ones.) Without any checkpoint folder the data is
+    kept in memory and on disk instead.
     """
     if ensure_checkpoint_dir(df.sparkSession):
-        # Cached while checkpointing: writing the checkpoint then reads the
-        # cache instead of computing the data a second time.
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return df.checkpoint(eager=True)
-        finally:
-            df.unpersist()
+        return df.checkpoint(eager=True)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
