@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.llm import exact_dedup, language, mixing, pieces, simhash
+from salesloom.llm import (
+    exact_dedup, language, line_frequency, line_runs, mixing, pieces, rule_ensemble, sentence_spans, simhash, surrogates,
+)
+from salesloom.llm.storage import staged
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +58,33 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal texts of every document and the one that stays."""
     return exact_dedup.exact_duplicates(documents(spark, folder))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from three folds of four."""
+    stats = staged(rule_ensemble.document_statistics(documents(spark, folder)), "text-statistics")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    model = rule_ensemble.fit_rules(stats.join(labels.where(~in_fold(4, 2)), "doc_id"))
+    score = model.score()
+    return stats.select("doc_id", in_fold(4, 2).alias("held_out"), score.alias("score"),
+                        (score >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    return line_frequency.quality_rules(documents(spark, folder))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without sentences that repeat an earlier passage."""
+    return sentence_spans.remove_repeated_spans(documents(spark, folder))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    return surrogates.replace_personal_data(documents(spark, folder), key=os.environ.get("SURROGATE_KEY", "local"))
+
+
+def documents_without_copied_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without runs of lines that occur earlier."""
+    return line_runs.remove_copied_lines(documents(spark, folder))
