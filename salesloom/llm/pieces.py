@@ -119,6 +119,8 @@ class PieceCodec:
 
     def _pieces(self, unit: str, kind: type) -> list:
         """The library's pieces of one normalised unit, as ids or as strings."""
+        if self.prefix and unit == SPACE:
+            return [SPACE if kind is str else self.processor.piece_to_id(SPACE)]
         return self.processor.encode(unit[len(SPACE):] if self.prefix else unit, out_type=kind)
 
     def _ids(self, unit: str) -> tuple[int, ...]:

@@ -20,6 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 STATISTICS = [
     "log_chars", "log_words", "word_bytes", "upper", "digits", "symbols", "shouts", "punctuation",
@@ -47,7 +48,7 @@ def text_statistics(text: str | None) -> tuple[float, ...]:
         len(set(words)) / len(words), 1 - len(set(lines)) / len(lines), len(words) / len(lines))
 
 
-@F.arrow_udf(", ".join(f"{name} double" for name in STATISTICS))
+@F.arrow_udf(StructType([StructField(name, DoubleType()) for name in STATISTICS]))
 def _statistics(texts: pa.Array) -> pa.Array:
     rows = np.array([text_statistics(t.as_py()) for t in texts], np.float64).reshape(len(texts), len(STATISTICS))
     return pa.StructArray.from_arrays([pa.array(column) for column in rows.T.copy()], STATISTICS)
