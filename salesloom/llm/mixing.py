@@ -87,8 +87,9 @@ def mix_plan(
         source_targets(sizes, weights, share, max_repeats).withColumn("whole", full)
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "mix-targets")
     cuts = _thresholds(sizes, targets)
-    return targets.alias("t").join(cuts.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left").select(
-        F.col("t.source").alias("of"), "source_size", "target", "whole", "cut")
+    return staged(
+        targets.alias("t").join(cuts.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left").select(
+            F.col("t.source").alias("of"), "source_size", "target", "whole", "cut"), "mix-plan")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_repeats: int = 2) -> DataFrame:
