@@ -22,9 +22,9 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
 #: Ids held before a result batch is handed on.
-BATCH_IDS = 2_000_000
+BATCH_IDS = 1_000_000
 #: Distinct words whose pieces a Python worker remembers.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 200_000
 
 
 class CharacterMap:
