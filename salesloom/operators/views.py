@@ -121,10 +121,27 @@ def monthly_summary(
     )
 
 
-def register_views(spark: SparkSession, star: dict[str, DataFrame]) -> None:
-    """Register ``v_sales_summary`` and ``v_monthly_summary`` for SQL users."""
-    sales_view_from_star(star).createOrReplaceTempView("v_sales_summary")
-    monthly_summary(
-        star["fact_sales"], star["dimension_date"], star["dimension_product"],
-        star["dimension_location"],
-    ).createOrReplaceTempView("v_monthly_summary")
+_MARGIN = "CASE WHEN sales > 0 THEN profit / sales * 100 ELSE 0 END"
+
+_VIEWS = {
+    "v_sales_summary": f"""
+        SELECT row_id, customer_id, order_id, ship_mode, product_id, category, sub_category,
+               d.order_date, year, month_name, quarter, country, city, state, region,
+               sales, quantity, discount, profit, {_MARGIN} AS profit_margin_pct
+        FROM fact_sales JOIN dimension_date d USING (date_id) JOIN dimension_location USING (location_id)
+        JOIN dimension_product USING (product_id) JOIN dimension_order USING (order_id)""",
+    "v_monthly_summary": f"""
+        SELECT year, month, month_name, category, region, count(row_id) AS total_orders,
+               sum(sales) AS total_sales, sum(quantity) AS total_quantity, sum(profit) AS total_profit,
+               avg(profit) AS avg_profit, avg({_MARGIN}) AS avg_profit_margin
+        FROM fact_sales JOIN dimension_date USING (date_id) JOIN dimension_location USING (location_id)
+        JOIN dimension_product USING (product_id)
+        GROUP BY year, month, month_name, category, region""",
+}
+
+
+def register_views(spark: SparkSession) -> None:
+    """Create ``v_sales_summary`` and ``v_monthly_summary`` over the star tables
+    in the catalog, for this and every later session."""
+    for name, query in _VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from salesloom.functions import calendar_parts, parse_order_date, unpadded_text
 from salesloom.operators import cleansing, profiling, reports, star
-from salesloom.operators.views import sales_view
 from salesloom.session import cut_lineage, output_root
 from salesloom.sources import csv_text, warehouse
 from salesloom.sources.tables import read_table
@@ -138,8 +137,8 @@ def prepare_star(spark: SparkSession, lines: DataFrame, run_root: str) -> StarRu
     """Profile raw lines, build the star schema and write it.
 
     The five tables are written under ``run_root`` (dimensions first) and
-    registered under their names; the input profiles and the category and
-    region reports of the new star are written beside them.
+    registered in the catalog schema ``prepared_star``; the input profiles and
+    the category and region reports of the lines are written beside them.
     """
     profiles = {
         "profile_shape": profiling.profile_shape(lines),
@@ -150,16 +149,16 @@ def prepare_star(spark: SparkSession, lines: DataFrame, run_root: str) -> StarRu
         "iqr_outliers": profiling.iqr_outliers(lines),
     }
     built = star.build_star(lines, "line_no", width=5)
-    paths = warehouse.publish_tables(spark, built.tables(), run_root)
-    written = {name: spark.read.parquet(path) for name, path in paths.items()}
-    view = sales_view(written["fact_sales"], written["dimension_order"], written["dimension_product"],
-                      written["dimension_date"], written["dimension_location"])
+    paths = warehouse.publish_tables(spark, built.tables(), run_root, schema="prepared_star")
+    # Over the lines themselves: joining the star again would repeat lines
+    # whose keys repeat and lose those without a date.
+    sold = lines.withColumn("sales", F.when(~F.isnan("sales"), F.col("sales")))
     summaries = {
-        "sales_by_category": reports.sales_by_category(view),
-        "profit_by_category": reports.profit_by_category(view),
-        "weighted_margin_by_category": reports.weighted_margin_by_category(view),
-        "sales_by_region": reports.sales_by_region(view),
-        "quantity_by_sub_category": reports.quantity_by_sub_category(view),
+        "sales_by_category": reports.sales_by_category(sold),
+        "profit_by_category": reports.profit_by_category(sold),
+        "weighted_margin_by_category": reports.weighted_margin_by_category(sold),
+        "sales_by_region": reports.sales_by_region(sold),
+        "quantity_by_sub_category": reports.quantity_by_sub_category(sold),
     }
     warehouse.write_tables({f"{run_root}/reports/{name}": df.coalesce(1)
                             for name, df in {**profiles, **summaries}.items()})
@@ -207,10 +206,11 @@ def legacy_clean_load(spark: SparkSession, data_dir: str, run_root: str | None =
         df.write.mode("append").parquet(path)
         paths[name] = path
     fact = spark.read.parquet(paths["fact_sales"])
-    counts = rows.agg(F.count(F.lit(1)).alias("n")).first()["n"], fact.count()
-    log.info("legacy load: %d parsed rows before cleansing, %d facts after", *counts)
+    cleansed = cleansing.validate_ranges(cleansing.drop_missing_keys(rows))
+    log.info("legacy load: %d parsed rows before cleansing, %d after, %d facts with a date and a place",
+             rows.count(), cleansed.count(), fact.count())
     for name, path in paths.items():
-        warehouse.register_table(spark, name, path)
+        warehouse.register_table(spark, name, path, schema="legacy_load")
     return fact
 
 

@@ -21,6 +21,7 @@ from salesloom.sources.tables import SOURCE_COLUMNS, TEXT_COLUMNS
 #: i.e. a comma outside any quoted field.
 _SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INTEGER = r"^[+-]?[0-9]+$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 DOUBLE_FIELDS = ["sales", "discount", "profit"]
 INT_FIELDS = ["quantity"]
@@ -67,23 +68,21 @@ def parse_csv_lines(
     # lines need the look-ahead that skips commas inside quotes.
     line = F.col("line")
     fields = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.split(line, _SEPARATOR, -1))
-    split = body.select("file_name", "line_no", "line", fields.alias("_fields"))
-    # Each step reads the previous one's columns, so every field is taken
-    # out of the array, unquoted and trimmed exactly once.
-    raw = split.select(
+    # One function over the array, not one expression per column: the latter
+    # outgrows the largest method that the JVM compiles.
+    split = body.select("file_name", "line_no", "line", F.transform(fields, _unquote).alias("_fields"))
+    unquoted = split.select(
         "file_name", "line_no", "line", F.size("_fields").alias("_n"),
         *[F.get(F.col("_fields"), i).alias(c) for i, c in enumerate(columns)],
     )
-    unquoted = raw.select(
-        "file_name", "line_no", "line", "_n", *[_unquote(F.col(c)).alias(c) for c in columns],
-    )
     numeric = DOUBLE_FIELDS + INT_FIELDS
     trimmed = unquoted.select(
         "*", *[_number_text(F.col(c)).alias(f"_t_{c}") for c in numeric],
     )
     typed = trimmed.select(
         "*",
-        *[F.col(f"_t_{c}").try_cast("double").alias(f"_v_{c}") for c in DOUBLE_FIELDS],
+        *[F.when(F.col(f"_t_{c}").rlike(_DECIMAL), F.col(f"_t_{c}").try_cast("double")).alias(f"_v_{c}")
+          for c in DOUBLE_FIELDS],
         *[F.when(F.col(f"_t_{c}").rlike(_INTEGER), F.col(f"_t_{c}").try_cast("int")).alias(f"_v_{c}")
           for c in INT_FIELDS],
     )

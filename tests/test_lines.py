@@ -150,12 +150,37 @@ def test_legacy_load_drops_invalid_and_unresolved(spark, mid_dir):
 
 def test_star_tables_are_registered(spark, mid_dir):
     L.prepare_star_tables(spark, mid_dir)
-    names = {t.name for t in spark.catalog.listTables()}
+    names = {t.name for t in spark.catalog.listTables("prepared_star")}
     assert {"dimension_date", "dimension_product", "dimension_location", "dimension_order", "fact_sales"} <= names
-    counts = spark.table("fact_sales").agg(F.count("*")).first()[0]
+    counts = spark.table("prepared_star.fact_sales").agg(F.count("*")).first()[0]
     assert counts == spark.read.parquet(f"{mid_dir}/order_lines.parquet").count()
 
 
+def test_star_reports_sum_the_raw_lines(spark, mid_dir, duck_mid, scratch_dir):
+    root = f"{scratch_dir}/star-reports"
+    L.prepare_star_tables(spark, mid_dir, root)
+    sold = "CASE WHEN NOT isnan(sales) THEN sales END"
+    for name, key, value in [
+        ("sales_by_category", "category", f"sum({sold}) AS total_sales"),
+        ("profit_by_category", "category", "sum(profit) AS total_profit"),
+        ("sales_by_region", "region", f"sum({sold}) AS total_sales"),
+        ("quantity_by_sub_category", "sub_category", "CAST(sum(quantity) AS BIGINT) AS total_quantity"),
+        ("weighted_margin_by_category", "category", f"sum(profit) / sum({sold}) * 100 AS profit_margin"),
+    ]:
+        assert_same_rows(spark.read.parquet(f"{root}/reports/{name}"), duck_mid,
+                         f"SELECT {key}, {value} FROM order_lines GROUP BY {key}")
+
+
+@pytest.mark.parametrize("text, value", [("12", 12.0), (" -1.5e2 ", -150.0), (".5", 0.5), ("12d", None), ("3f", None),
+                                         ("nan", None), ("Infinity", None)])
+def test_numbers_in_csv_text(spark, text, value):
+    # Lines made up for the test.
+    line = ",".join(["x"] * 11 + [text, "1", "0", "0"])
+    parsed = parse_csv_lines(spark.createDataFrame([("f", 2, line)], "file_name string, line_no long, line string"))
+    assert [r.sales for r in parsed.rows.collect()] == ([] if value is None else [value])
+    assert parsed.quarantine.count() == (value is None)
+
+
 def _python_date(text):
     import datetime
     import re

@@ -72,6 +72,24 @@ def test_knn_matches_brute_force(prepared):
         assert math.isclose(pred[r.rid].probability, share)
 
 
+@pytest.mark.parametrize("search", [knn.knn_predict, knn.knn_predict_approx])
+def test_knn_takes_the_lowest_ids_of_equal_rows(spark, search):
+    # 200 equal rows; only the five with the lowest ids are profitable.
+    train = spark.createDataFrame([(f"R{i:03}", int(i < 5), [1.0, 2.0]) for i in range(199, -1, -1)],
+                                  "row_id string, is_profit int, scaled array<double>")
+    test = spark.createDataFrame([(1, "Q", 1, [1.0, 2.5])], "qid long, row_id string, is_profit int, scaled array<double>")
+    assert [r.probability for r in search(train, test).collect()] == [1.0]
+
+
+def test_svm_probability_is_calibrated(prepared):
+    model = TR.models.train_svm(prepared.train, len(prepared.train.first()["scaled"]))
+    rows = model.predict(prepared.test, ["is_profit"]).collect()
+    for low, high in ((0.0, 0.7), (0.7, 0.9), (0.9, 1.0)):
+        part = [r for r in rows if low <= r.probability <= high]
+        if len(part) >= 50:
+            assert abs(np.mean([r.is_profit for r in part]) - np.mean([r.probability for r in part])) < 0.12
+
+
 def test_knn_approx_agrees(prepared):
     exact = TR.knn_predictions(prepared).select("rid", F.col("prediction").alias("p"))
     approx = TR.knn_predictions(prepared, approx=True).select("rid", "prediction")

@@ -1,9 +1,12 @@
 """Integrity checks, the guarded load, layout and export."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from salesloom.operators import integrity
+from salesloom.plans import lines
 from salesloom.plans import warehouse as W
 from tests.conftest import assert_same_rows
 
@@ -16,7 +19,7 @@ def test_job_matches_sql(spark, mid_dir, duck_mid, name):
     assert_same_rows(getattr(W, name)(spark, mid_dir), duck_mid, getattr(W, name.upper() + "_SQL"))
 
 
-def test_clean_star_loads_and_dirty_star_is_refused(spark, scratch_dir):
+def clean_star(spark):
     # A small star made up for the test; keys are consistent.
     dates = spark.createDataFrame([("2020-01-02", 1, 2, 1, "January", 1, 2020)],
                                   "d string, date_id long, day int, month int, month_name string, quarter int, year int") \
@@ -30,8 +33,13 @@ def test_clean_star_loads_and_dirty_star_is_refused(spark, scratch_dir):
                                    ("ROW_00002", "C1", "O1", None, 1, 1, 10.0, 1, 0.0, 2.0)],
                                   "row_id string, customer_id string, order_id string, product_id string, "
                                   "date_id long, location_id long, sales double, quantity int, discount double, profit double")
-    star = {"dimension_date": dates, "dimension_product": products, "dimension_location": places,
+    return {"dimension_date": dates, "dimension_product": products, "dimension_location": places,
             "dimension_order": orders, "fact_sales": facts}
+
+
+def test_broken_rules_are_counted(spark):
+    star = clean_star(spark)
+    products, facts = star["dimension_product"], star["fact_sales"]
     assert integrity.constraint_violations(star, include_orphans=True).count() == 0
     bad_products = products.unionByName(spark.createDataFrame(
         [("P1", "Other", "Sub"), ("P" * 21, "Cat", "Sub")], products.schema))
@@ -47,6 +55,20 @@ def test_clean_star_loads_and_dirty_star_is_refused(spark, scratch_dir):
     }
 
 
+def test_clean_star_is_loaded_for_later_sessions(spark, mid_dir):
+    folder = tempfile.mkdtemp(prefix="clean-star-")
+    for name, df in clean_star(spark).items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    for _ in range(2):
+        assert W.load_warehouse(spark, folder).count() == 0
+        later = spark.newSession()
+        assert [r.row_id for r in later.table("v_sales_summary").collect()] == ["ROW_00001"]
+        month = later.table("v_monthly_summary").collect()
+        assert [(r.year, r.month, r.total_sales, r.avg_profit_margin) for r in month] == [(2020, 1, 10.0, 20.0)]
+    lines.legacy_clean_load(spark, mid_dir)
+    assert spark.table("fact_sales").count() == 2
+
+
 def test_export_round_trip_keeps_spaces_commas_quotes(spark, scratch_dir):
     from salesloom.sources.csv_text import read_csv_files, write_csv
     # Values made up for the test.
