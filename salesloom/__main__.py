@@ -11,9 +11,9 @@ import argparse
 import inspect
 import sys
 
-from salesloom.plans import dashboard, lines, training, warehouse
+from salesloom.plans import customers, dashboard, lines, training, warehouse
 
-MODULES = [dashboard, lines, warehouse, training]
+MODULES = [dashboard, customers, lines, warehouse, training]
 
 
 def jobs() -> dict:
