@@ -13,7 +13,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are designed for. AQE re-plans joins from measured
