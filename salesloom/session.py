@@ -89,14 +89,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     The data is checkpointed to the shared checkpoint folder, which survives
     the loss of executors. (Caching is avoided on purpose: a cached plan
     keeps all its shuffle partitions, while a checkpointed one lets adaptive
-    execution merge small ones.) Without any checkpoint folder the data is
-    kept in memory and on disk instead.
+    execution merge small ones.)
     """
-    if ensure_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def output_root(spark: SparkSession, name: str) -> str:
