@@ -8,6 +8,7 @@ from all others.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -65,28 +66,33 @@ def remove_repeated_spans(
     a null id comes first. Null texts become empty. Rows that share id and text
     are one document.
     """
-    @F.arrow_udf("array<struct<span: bigint, at: int>>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        found = [spans(sentences(t.as_py() or "", longest), run, min_words) for t in texts]
-        offsets = pa.array(np.cumsum([0] + [len(f[0]) for f in found]), pa.int32())
-        flat = [pa.array([x for f in found for x in f[k]], kind) for k, kind in enumerate((pa.int64(), pa.int32()))]
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(flat, ["span", "at"]))
-
-    @F.arrow_udf("n_sentences int, n_removed int, text string")
-    def cleaned(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        rows = []
-        for text, first in zip(texts, starts):
-            parts = sentences(text.as_py() or "", longest)
-            copied = set(first.as_py() or ())
-            _, at, ends = spans(parts, run, min_words) if copied else ((), (), ())
-            gone = {k for i, j in zip(at, ends) if i in copied for k in range(i, j)}
-            rows.append((len(parts), len(gone), "".join(p for i, p in enumerate(parts) if i not in gone)))
-        return pa.StructArray.from_arrays(
-            [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int32(), pa.int32(), pa.string()))],
-            ["n_sentences", "n_removed", "text"])
+    key_type = docs.select(id_col).schema[0].dataType.simpleString()
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            found = [spans(sentences(t.as_py() or "", longest), run, min_words)[:2] for t in batch.column("text")]
+            owner = pa.array(np.repeat(np.arange(len(found)), [len(f[1]) for f in found]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(owner), batch.column("h").take(owner),
+                 pa.array([x for f in found for x in f[0]], pa.int64()), pa.array([x for f in found for x in f[1]], pa.int32())],
+                ["doc_id", "h", "span", "at"])
+
+    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            rows = []
+            for text, first in zip(batch.column("text"), batch.column("starts")):
+                parts = sentences(text.as_py() or "", longest)
+                copied = set(first.as_py() or ())
+                _, at, ends = spans(parts, run, min_words) if copied else ((), (), ())
+                gone = {k for i, j in zip(at, ends) if i in copied for k in range(i, j)}
+                rows.append((len(parts), len(gone), "".join(p for i, p in enumerate(parts) if i not in gone)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array([r[k] for r in rows], kind)
+                                           for k, kind in enumerate((pa.int32(), pa.int32(), pa.string())))],
+                ["doc_id", "n_sentences", "n_removed", "text"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("h"))
-    all_spans = staged(rows.select("doc_id", "h", F.explode(hashed("text")).alias("s")).select("doc_id", "h", "s.*"), "spans")
+    all_spans = staged(rows.mapInArrow(hashed, f"doc_id {key_type}, h long, span long, at int"), "spans")
     place = F.struct("doc_id", "h", "at")
     repeated = staged(
         all_spans.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -95,5 +101,13 @@ def remove_repeated_spans(
         all_spans.join(repeated, "span").where(place != F.col("first"))
         .groupBy("doc_id", "h").agg(F.collect_set("at").alias("starts")))
     later = staged(later.select(F.col("doc_id").alias("in_doc"), F.col("h").alias("in_h"), "starts"), "span-copies")
-    return rows.join(later, (F.col("h") == F.col("in_h")) & F.col("doc_id").eqNullSafe(F.col("in_doc")), "left").select(
-        "doc_id", cleaned("text", "starts").alias("c")).select("doc_id", "c.*")
+    marked = rows.join(later, (F.col("h") == F.col("in_h")) & F.col("doc_id").eqNullSafe(F.col("in_doc")), "left")
+    return marked.select("doc_id", "text", "starts").mapInArrow(
+        cleaned, f"doc_id {key_type}, n_sentences int, n_removed int, text string")
+
+
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in small parts, so that results take little memory."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
