@@ -7,8 +7,9 @@ partition; a row's index inside its partition comes from
 in the lower 33), each partition's row count is aggregated into a table with
 one row per partition, and the running total of those counts is the offset
 of the partition. Only the per-partition counts (one row per partition, a
-bounded table) reach the driver, and come back as a literal array of
-offsets; the data is shuffled once.
+bounded table) reach the driver, and come back as a small broadcast table of
+offsets, so the plan is the same for any number of partitions; the data is
+shuffled once.
 
 The range-partitioned rows are materialised once (checkpointed to the
 shared checkpoint folder) before partitions are counted: the range
@@ -22,7 +23,9 @@ makes the numbering independent of how the input was partitioned.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,16 +74,15 @@ def number_rows_counted(
     # counts and the rows must come from one materialisation of it.
     tagged = cut_lineage(tagged)
     # One row per partition: a bounded table, collected to compute offsets.
-    counts = dict(tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
-    parts = max(counts, default=-1) + 1
-    offsets, total = [], 0
-    for p in range(parts):
-        offsets.append(total)
-        total += counts.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part") + 1) \
-        if parts else F.lit(0).cast("long")
-    numbered = tagged.withColumn(position_col, (offset + F.col("_local") + 1).cast("long"))
-    return numbered.drop("_rid", "_part", "_local"), total
+    counts = sorted(tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    sizes = [n for _, n in counts]
+    offsets = pa.table({
+        "_part": pa.array([part for part, _ in counts], pa.int32()),
+        "_offset": pa.array([end - n for end, n in zip(accumulate(sizes), sizes)], pa.int64()),
+    })
+    numbered = tagged.join(F.broadcast(df.sparkSession.createDataFrame(offsets)), "_part").withColumn(
+        position_col, F.col("_offset") + F.col("_local") + 1)
+    return numbered.drop("_rid", "_part", "_local", "_offset"), sum(sizes)
 
 
 def first_seen_ids(

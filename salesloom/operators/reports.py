@@ -89,16 +89,17 @@ def loss_lines(view: DataFrame) -> DataFrame:
     )
 
 
+def _loss_counts() -> list[Column]:
+    return [F.count_if(is_loss("profit")).alias("loss_rows"), F.count(F.lit(1)).alias("total_rows")]
+
+
+def _loss_pct() -> Column:
+    return F.bround(F.try_divide(F.col("loss_rows") * 100.0, F.col("total_rows")), 2).alias("loss_pct")
+
+
 def loss_share(view: DataFrame) -> DataFrame:
     """Loss rows, all rows and the loss percentage (2 places, half to even)."""
-    out = view.agg(
-        F.count_if(is_loss("profit")).alias("loss_rows"),
-        F.count(F.lit(1)).alias("total_rows"),
-    )
-    return out.select(
-        "loss_rows", "total_rows",
-        F.bround(F.try_divide(F.col("loss_rows") * 100.0, F.col("total_rows")), 2).alias("loss_pct"),
-    )
+    return view.agg(*_loss_counts()).select("loss_rows", "total_rows", _loss_pct())
 
 
 def loss_by_category(view: DataFrame) -> DataFrame:
@@ -118,27 +119,29 @@ def profit_by_discount(view: DataFrame) -> DataFrame:
     return out.orderBy(F.col("discount").asc_nulls_last())
 
 
-def dashboard_kpis(view: DataFrame) -> DataFrame:
-    """Total sales, total profit, distinct row ids (lines, not orders) and
-    the mean row margin."""
-    return view.agg(
+def _kpis() -> list[Column]:
+    return [
         F.sum("sales").alias("total_sales"),
         F.sum("profit").alias("total_profit"),
         F.count_distinct("row_id").alias("total_orders"),
         F.avg("profit_margin_pct").alias("avg_profit_margin"),
-    )
+    ]
+
+
+def dashboard_kpis(view: DataFrame) -> DataFrame:
+    """Total sales, total profit, distinct row ids (lines, not orders) and
+    the mean row margin."""
+    return view.agg(*_kpis())
 
 
-def format_kpi_strings(kpis: DataFrame, losses: DataFrame) -> DataFrame:
-    """Display text for the headline figures and the loss share.
+def headline_figures(view: DataFrame) -> DataFrame:
+    """The KPIs and the loss share as one row, in one pass over the view."""
+    return view.agg(*_kpis(), *_loss_counts()).select("*", _loss_pct())
 
-    Both inputs are single rows, so they are combined by a key-less join of
-    one row with one row.
-    """
-    k = kpis.withColumn("_one", F.lit(1))
-    loss = losses.withColumn("_one", F.lit(1))
-    both = k.join(F.broadcast(loss), "_one")
-    return both.select(
+
+def format_kpi_strings(figures: DataFrame) -> DataFrame:
+    """Display text for the row of :func:`headline_figures`."""
+    return figures.select(
         money_text("total_sales").alias("sales_text"),
         money_text("total_profit").alias("profit_text"),
         count_text("total_orders").alias("orders_text"),
@@ -185,22 +188,25 @@ def monthly_sales_filled(view_with_month: DataFrame, years: Sequence[int] = ())
     """Sales of one year for all twelve months in calendar order, 0 where a
     month has no sales. The year is the first chosen one, else
     :func:`default_year`. ``view_with_month`` must carry the date
-    dimension's ``month``."""
-    year = default_year(view_with_month, years)
-    spine = year.select("year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    monthly = (
-        view_with_month.join(F.broadcast(year), "year")
-        .groupBy("year", "month")
-        .agg(F.sum("sales").alias("sales"))
-    )
-    joined = spine.join(monthly, ["year", "month"], "left")
-    return joined.select(
-        F.col("year").cast("int").alias("year"),
-        F.col("month").cast("int").alias("month"),
-        month_name_of_number("month").alias("month_name"),
+    dimension's ``month``.
+
+    The view is read once: its totals, one per month of any year, become a
+    single row that the twelve months look into."""
+    monthly = with_position(view_with_month).groupBy("year", "month").agg(
+        F.sum("sales").alias("sales"), F.min(F.struct("position", "year")).alias("lowest"))
+    year = F.lit(int(years[0])) if years else F.min("lowest")["year"]
+    totals = monthly.agg(
+        year.cast("int").alias("year"), F.count(F.lit(1)).alias("n"),
+        F.collect_list(F.struct("year", "month", "sales")).alias("totals"))
+    if not years:
+        totals = totals.filter(F.col("n") > 0)
+    months = totals.select("year", "totals", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    total = F.get(F.filter("totals", lambda t: (t["year"] == F.col("year")) & (t["month"] == F.col("month"))), F.lit(0))
+    return months.select(
+        "year", "month", month_name_of_number("month").alias("month_name"),
         month_start("year", "month").alias("month_start"),
-        fill_zero("sales").cast("double").alias("sales"),
-    ).orderBy("month")
+        F.coalesce(total["sales"], F.lit(0.0)).alias("sales"),
+    )
 
 
 def filter_options(dates: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
@@ -225,33 +231,26 @@ def filter_options(dates: DataFrame, products: DataFrame, locations: DataFrame)
 def dependent_options(view: DataFrame, category: str | None = None) -> DataFrame:
     """Categories, ship modes and regions of the view, and the sub-categories
     of one category, each in order of first appearance (lowest row position;
-    ties by value). The category defaults to that of the lowest-position row."""
-    pos_view = with_position(view)
+    ties by value). The category defaults to that of the lowest-position row.
 
-    def first_seen(df: DataFrame, option: str, col: str) -> DataFrame:
-        firsts = df.groupBy(F.col(col).alias("value")).agg(F.min("position").alias("first"))
-        w = Window.partitionBy(F.lit(option)).orderBy(
-            F.col("first").asc_nulls_last(), F.col("value").asc_nulls_first()
-        )
-        return firsts.select(
-            F.lit(option).alias("option"),
-            F.row_number().over(w).cast("int").alias("position"),
-            F.col("value").cast("string").alias("value"),
-        )
+    The view is read once and grouped by all four attributes; what follows
+    sees one row per combination of their levels."""
+    combinations = with_position(view).groupBy("category", "sub_category", "ship_mode", "region").agg(
+        F.min("position").alias("first"), F.min(F.struct("position", "category")).alias("lowest"))
+    everything = Window.partitionBy(F.lit(0))
+    chosen = F.min("lowest").over(everything)["category"] if category is None else F.lit(category)
 
-    if category is None:
-        chosen = pos_view.agg(
-            F.min_by("category", F.struct(F.col("position"), F.col("category"))).alias("_cat")
-        )
-    else:
-        chosen = pos_view.sparkSession.createDataFrame([(category,)], "_cat string")
-    of_category = pos_view.join(F.broadcast(chosen), pos_view["category"].eqNullSafe(chosen["_cat"]))
-    return (
-        first_seen(pos_view, "category", "category")
-        .unionByName(first_seen(pos_view, "ship_mode", "ship_mode"))
-        .unionByName(first_seen(pos_view, "region", "region"))
-        .unionByName(first_seen(of_category, "sub_category", "sub_category"))
-    )
+    def entry(option: str) -> Column:
+        return F.struct(F.lit(option).alias("option"), F.col(option).cast("string").alias("value"))
+
+    entries = combinations.withColumn("chosen", chosen).select("first", F.explode(F.array(
+        entry("category"), entry("ship_mode"), entry("region"),
+        F.when(F.col("category").eqNullSafe(F.col("chosen")), entry("sub_category")),
+    )).alias("entry")).filter(F.col("entry").isNotNull())
+    firsts = entries.groupBy("entry.option", "entry.value").agg(F.min("first").alias("first"))
+    by_appearance = Window.partitionBy("option").orderBy(
+        F.col("first").asc_nulls_last(), F.col("value").asc_nulls_first())
+    return firsts.select("option", F.row_number().over(by_appearance).cast("int").alias("position"), "value")
 
 
 def empty_filter_check(view: DataFrame) -> DataFrame:
@@ -335,13 +334,11 @@ def panels_from_cube(cube: DataFrame, distinct_rows: DataFrame, years: Sequence[
         F.coalesce(F.sum("n_loss"), F.lit(0)).cast("long").alias("loss_rows"),
     )
     # Both sides are single rows; a constant key joins them.
-    kpis = totals.withColumn("_one", F.lit(1)).join(
+    figures = totals.withColumn("_one", F.lit(1)).join(
         F.broadcast(distinct_rows.withColumn("_one", F.lit(1))), "_one"
-    ).select("total_sales", "total_profit", "total_orders", "avg_profit_margin")
-    losses = totals.select(
-        "loss_rows", "total_rows",
-        F.bround(F.try_divide(F.col("loss_rows") * 100.0, F.col("total_rows")), 2).alias("loss_pct"),
-    )
+    ).select("*", _loss_pct())
+    kpis = figures.select("total_sales", "total_profit", "total_orders", "avg_profit_margin")
+    losses = totals.select("loss_rows", "total_rows", _loss_pct())
     desc, asc = (lambda c: F.col(c).desc_nulls_last()), (lambda c: F.col(c).asc_nulls_last())
     if years:
         year = spark.createDataFrame([(int(years[0]),)], "year int")
@@ -363,7 +360,7 @@ def panels_from_cube(cube: DataFrame, distinct_rows: DataFrame, years: Sequence[
     lossy = cube.filter(F.col("n_loss") > 0)
     return {
         "kpis": kpis,
-        "kpi_text": format_kpi_strings(kpis, losses),
+        "kpi_text": format_kpi_strings(figures),
         "sales_by_category": cube.groupBy("category").agg(F.sum("sum_sales").alias("total_sales")),
         "monthly_sales": monthly_sales,
         "top_cities": top,

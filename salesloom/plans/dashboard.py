@@ -113,7 +113,7 @@ def dashboard_kpis(spark, data_dir, years: Years = (), categories: Names = (), r
 
 def format_kpi_strings(spark, data_dir, years: Years = (), categories: Names = (), regions: Names = ()):
     view = filtered_view(spark, data_dir, years, categories, regions)
-    return reports.format_kpi_strings(reports.dashboard_kpis(view), reports.loss_share(view))
+    return reports.format_kpi_strings(reports.headline_figures(view))
 
 
 def top_cities(spark, data_dir, years: Years = (), categories: Names = (), regions: Names = (), k: int = 5):

@@ -68,7 +68,7 @@ def test_refresh_panels_equal_single_reports(spark, mid_dir, years):
         "avg_margin_by_category": R.avg_margin_by_category(view), "loss_share": R.loss_share(view),
         "loss_by_category": R.loss_by_category(view), "loss_by_region": R.loss_by_region(view),
         "profit_by_discount": R.profit_by_discount(view),
-        "kpi_text": R.format_kpi_strings(R.dashboard_kpis(view), R.loss_share(view)),
+        "kpi_text": R.format_kpi_strings(R.headline_figures(view)),
     }
     for name, df in direct.items():
         a = sorted((tuple(r) for r in panels[name].collect()), key=str)
