@@ -119,3 +119,35 @@ def orphan_facts(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def with_broken_rule(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """The rows of one star table with ``broken_rule``, the first rule that a
+    row breaks, or null.
+
+    Rules are those of :func:`constraint_violations`. Of rows that share a key,
+    none is known to be right, so all break the rule. ``parents`` holds the
+    dimensions that the fact's foreign keys must name; their keys are unique.
+    """
+    key = PRIMARY_KEYS[table]
+    rules = [(F.col(key).isNull(), "pk_null")]
+    rules += [(F.char_length(c) > limit, f"too_long:{c}") for c, limit in LENGTH_LIMITS.items() if c in df.columns]
+    lookups = []
+    for rule, cols in (("pk_repeated", [key]), ("unique_repeated", UNIQUE_KEYS.get(table))):
+        if cols:
+            repeated = df.dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+            lookups.append((repeated, dict(zip(cols, cols)), rule))
+            rules.append((F.col(rule).isNotNull(), rule))
+    if table == "fact_sales":
+        for column, (parent, parent_key) in FOREIGN_KEYS.items():
+            rule = f"fk_orphan:{column}"
+            lookups.append((parents[parent], {column: parent_key}, rule))
+            rules.append((F.col(column).isNotNull() & F.col(f"`{rule}`").isNull(), rule))
+    judged = df
+    for found, cols, flag in lookups:
+        named = found.select(*[F.col(theirs).alias(f"{flag}.{ours}") for ours, theirs in cols.items()],
+                             F.lit(True).alias(flag))
+        same = [F.col(ours) == F.col(f"`{flag}.{ours}`") for ours in cols]
+        judged = judged.join(named, same, "left")
+    broken = F.coalesce(*[F.when(condition, F.lit(rule)) for condition, rule in rules])
+    return judged.select(*df.columns, broken.alias("broken_rule"))

@@ -255,3 +255,41 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS,
 def preview(df: DataFrame, order_by: str = "line_no", n: int = 5) -> DataFrame:
     """The first ``n`` rows by ``order_by`` (a top-k, not a full sort)."""
     return df.orderBy(F.col(order_by).asc_nulls_last()).limit(n)
+
+
+def column_contents(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column of ``df``: its place, rows, nulls, distinct values,
+    characters (text only) and total (numbers only).
+
+    Equal values are counted before anything else, so a value that fills a
+    column costs one row per task."""
+    numbers = [f.name for f in df.schema if isinstance(f.dataType, T.NumericType)]
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+
+    def text(c: str) -> Column:
+        # Adding zero makes a negative zero equal to zero.
+        return (F.col(c) + 0 if c in numbers else F.col(c)).cast("string")
+
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), text(c).alias("value"))
+        for i, c in enumerate(df.columns, 1)])).alias("cell")).select("cell.*")
+    counted = cells.groupBy("position", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    is_number, is_text = F.col("column_name").isin(numbers), F.col("column_name").isin(texts)
+    found = counted.groupBy("position", "column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("missing"),
+        F.count("value").alias("distinct_values"),
+        F.coalesce(F.sum(F.char_length("value") * F.col("n")), F.lit(0)).alias("characters"),
+        F.coalesce(F.sum(F.when(is_number, F.col("value")).try_cast("double") * F.col("n")), F.lit(0.0)).alias("total"))
+    columns = df.sparkSession.createDataFrame(
+        [(i, c) for i, c in enumerate(df.columns, 1)], "position int, column_name string")
+    every = columns.join(found, ["position", "column_name"], "left")
+
+    def count(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("long")
+
+    return every.select(
+        F.lit(table_name).alias("table_name"), "column_name", "position",
+        *[count(c).alias(c) for c in ("row_count", "missing", "distinct_values")],
+        F.when(is_text, count("characters")).alias("characters"),
+        F.when(is_number, F.coalesce("total", F.lit(0.0))).alias("total"))

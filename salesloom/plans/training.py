@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions import input_json
@@ -70,9 +70,9 @@ class Prepared:
 def prepare(view: DataFrame, seed: int = DEFAULT_SEED) -> Prepared:
     # Only what the split key and the features read is carried (and checkpointed).
     rows = feature_rows(view).select("row_id", LABEL, *FEATURE_INPUTS, "profit")
-    vocab = fit_vocabulary(rows)
-    # The split reads a checkpoint, so encoding on top of it is map-only.
+    # The split reads a checkpoint, so the view is joined once and encoding is map-only.
     split = assign_split(rows, seed)
+    vocab = fit_vocabulary(split)
     encoded = encode(split, vocab, keep=("rid", "row_id", LABEL, "is_test"))
     scaling = fit_scaling(encoded.filter(~F.col("is_test")), vocab.size)
     return Prepared(encoded.withColumn("scaled", scaled_vector(scaling)), vocab, scaling)
@@ -287,45 +287,88 @@ def align_scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_features(read_table(spark, data_dir, "what_if_inputs"), fit_vocabulary(rows))
 
 
+@dataclass
+class SavedForest:
+    """The saved forest with the feature schema it was trained on."""
+
+    forest: object
+    schema: store.FeatureSchema
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``prediction`` and ``probability`` (of profit), both
+        null where discount, quantity or sales is null. Works on streams."""
+        complete = F.col("discount").isNotNull() & F.col("quantity").isNotNull() & F.col("sales").isNotNull()
+        features = F.transform(feature_vector(self.schema.vocabulary), lambda x: F.coalesce(x, F.lit(0.0)))
+        scored = models.predict_mllib(self.forest, rows.withColumn("features", features), rows.columns)
+        return scored.select(
+            *rows.columns, *[F.when(complete, F.col(c)).alias(c) for c in ("prediction", "probability")])
+
+
+def load_saved_forest(spark: SparkSession, model_root: str) -> SavedForest:
+    return SavedForest(store.load_forest(f"{model_root}/random_forest"),
+                       store.load_schema(spark, f"{model_root}/schema"))
+
+
+def saved_forest(spark: SparkSession, data_dir: str, model_root: str) -> SavedForest:
+    """The forest saved under ``model_root``, by :func:`train_profit_models` or
+    an earlier call; it is trained and saved there only when none is."""
+    if not store.is_saved(spark, f"{model_root}/schema"):
+        p = prepared(spark, data_dir)
+        store.save_mllib(models.train_random_forest(p.train), f"{model_root}/random_forest")
+        store.save_schema(spark, p.schema, f"{model_root}/schema")
+    return load_saved_forest(spark, model_root)
+
+
+def confidence() -> Column:
+    """Probability of the predicted class."""
+    return F.when(F.col("prediction") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+
+
 def score_scenarios(spark: SparkSession, scenarios: DataFrame, model_root: str) -> DataFrame:
     """Score scenarios with the saved forest and its saved feature schema.
 
     Scenarios missing a numeric input get null prediction, verdict and
-    confidence; confidence is the probability of the predicted class.
+    confidence.
     """
-    schema = store.load_schema(spark, f"{model_root}/schema")
-    forest = store.load_forest(f"{model_root}/random_forest")
-    complete = F.col("discount").isNotNull() & F.col("quantity").isNotNull() & F.col("sales").isNotNull()
-    encoded = scenarios.select(
-        "scenario_id", complete.alias("_complete"),
+    prediction = F.col("prediction")
+    return load_saved_forest(spark, model_root).score(scenarios).select(
+        "scenario_id", "prediction",
+        F.when(prediction == 1, F.lit("PROFITABLE")).when(prediction == 0, F.lit("LOSS")).alias("verdict"),
+        confidence().alias("confidence"),
         input_json(*FEATURE_INPUTS).alias("input_json"),
-        feature_vector(schema.vocabulary).alias("features"),
-    )
-    scorable = encoded.filter("_complete")
-    scored = models.predict_mllib(forest, scorable, ["scenario_id"])
-    out = encoded.join(scored, "scenario_id", "left")
-    p1 = F.col("probability")
-    pred = F.col("prediction")
-    return out.select(
-        "scenario_id",
-        pred.cast("int").alias("prediction"),
-        F.when(pred == 1, F.lit("PROFITABLE")).when(pred == 0, F.lit("LOSS")).alias("verdict"),
-        F.when(pred == 1, p1).when(pred == 0, 1 - p1).alias("confidence"),
-        "input_json",
     )
 
 
 def score_what_if(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
-    """Train and save the forest with its feature schema, then score every
-    what-if scenario with the saved model (loaded once, never retrained)."""
+    """Verdict and confidence for every what-if scenario. Give the folder of
+    a saved model to score with it; otherwise one is trained first."""
     root = model_root or output_root(spark, "score_what_if")
-    p = prepared(spark, data_dir)
-    forest = models.train_random_forest(p.train)
-    store.save_schema(spark, p.schema, f"{root}/schema")
-    store.save_mllib(forest, f"{root}/random_forest")
+    saved_forest(spark, data_dir, root)
     return score_scenarios(spark, read_table(spark, data_dir, "what_if_inputs"), root)
 
 
+#: Discounts that a seller can offer: 0 to 90 % in steps of 5.
+OFFERED_DISCOUNTS = [step / 20 for step in range(19)]
+
+
+def highest_profitable_discounts(scenarios: DataFrame, saved: SavedForest) -> DataFrame:
+    """For each scenario the highest offered discount at which the forest
+    predicts a profit, and its confidence; nulls where there is none. The
+    scenario's own discount is not used."""
+    offers = scenarios.select("scenario_id", *[c for c in FEATURE_INPUTS if c != "discount"]).withColumn(
+        "discount", F.explode(F.array(*map(F.lit, OFFERED_DISCOUNTS))))
+    profitable = F.when(F.col("prediction") == 1, F.struct("discount", "probability"))
+    best = saved.score(offers).groupBy("scenario_id").agg(F.max(profitable).alias("best"))
+    return best.select("scenario_id", F.col("best.discount").alias("max_discount"),
+                       F.col("best.probability").alias("confidence"))
+
+
+def suggest_discounts(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
+    """How far each what-if scenario can be discounted and still make a profit."""
+    saved = saved_forest(spark, data_dir, model_root or output_root(spark, "suggest_discounts"))
+    return highest_profitable_discounts(read_table(spark, data_dir, "what_if_inputs"), saved)
+
+
 # Reference SQL (DuckDB) over the star tables and scenarios.
 
 _FEATURE_ROWS_SQL = SALES_VIEW_SQL + """,

@@ -23,6 +23,9 @@ _SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+#: Rows of one written CSV file, so that each file is a small task to read.
+ROWS_PER_CSV_FILE = 1_000_000
+
 DOUBLE_FIELDS = ["sales", "discount", "profit"]
 INT_FIELDS = ["quantity"]
 
@@ -116,6 +119,8 @@ def read_csv_files(spark, path: str, schema=None) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
+        # A quoted field may hold line breaks.
+        .option("multiLine", "true").option("lineSep", "\n")
         # An unquoted empty field is null; a quoted one ("") is an empty string.
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
@@ -153,6 +158,9 @@ def write_csv(df: DataFrame, path: str) -> str:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", '""')
+        .option("lineSep", "\n")
+        # Fields with line breaks make a file readable by one task only.
+        .option("maxRecordsPerFile", str(ROWS_PER_CSV_FILE))
         .csv(path)
     )
     return path

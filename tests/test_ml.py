@@ -152,3 +152,43 @@ def test_save_reload_and_score(spark, mid_dir, scratch_dir):
             assert r.verdict == ("PROFITABLE" if r.prediction == 1 else "LOSS")
             assert 0.5 <= r.confidence <= 1.0
         assert r.input_json.startswith('{"discount":')
+
+    # A saved model is used as it is: the folder of tables isn't even read.
+    saved = TR.saved_forest(spark, "/no/such/folder", f"{scratch_dir}/models")
+    check_discounts(spark, mid_dir, saved, f"{scratch_dir}/models")
+    check_streamed_scores(spark, mid_dir, f"{scratch_dir}/scoring", f"{scratch_dir}/models")
+
+
+def check_discounts(spark, mid_dir, saved, model_root):
+    scenarios = spark.read.parquet(f"{mid_dir}/what_if_inputs.parquet").limit(60)
+    got = {r.scenario_id: r for r in TR.highest_profitable_discounts(scenarios, saved).collect()}
+    offers = scenarios.drop("discount").crossJoin(
+        spark.createDataFrame([(d,) for d in TR.OFFERED_DISCOUNTS], "discount double"))
+    best = {i: (None, None) for i in got}
+    keyed = offers.withColumn("scenario_id", F.struct("scenario_id", "discount"))
+    for r in sorted(TR.score_scenarios(spark, keyed, model_root).collect(), key=lambda r: r.scenario_id):
+        if r.prediction == 1:
+            best[r.scenario_id[0]] = (r.scenario_id[1], r.confidence)
+    assert {i: (r.max_discount, r.confidence) for i, r in got.items()} == best
+    assert len(got) == scenarios.count()
+
+
+def check_streamed_scores(spark, mid_dir, base, model_root):
+    from salesloom.streaming import scoring
+    lines = spark.read.parquet(f"{mid_dir}/order_lines.parquet")
+    for part in range(2):
+        lines.filter(F.col("line_no") % 2 == part).write.mode("append").parquet(f"{base}/landing")
+        scoring.start_scoring(spark, f"{base}/landing", f"{base}/out", f"{base}/checkpoint", model_root,
+                              available_now=True).awaitTermination()
+    rows = spark.read.schema(scoring.SCORED_SCHEMA).parquet(f"{base}/out").join(
+        lines.select("line_no", "discount", "quantity", "sales", "profit"), "line_no").collect()
+    assert len(rows) == len({r.line_no for r in rows}) == lines.count()
+    judged = []
+    for r in rows:
+        missing = None in (r.discount, r.quantity, r.sales) or math.isnan(r.sales)
+        assert (r.prediction is None) == (r.confidence is None) == missing
+        assert r.is_profit == int(r.profit is not None and r.profit >= 0)
+        if not missing and r.profit is not None:
+            judged.append((r.is_profit, r.prediction))
+    profitable = sum(y for y, _ in judged) / len(judged)
+    assert sum(y == p for y, p in judged) / len(judged) >= max(profitable, 1 - profitable) - 0.02

@@ -11,7 +11,8 @@ from salesloom.plans import warehouse as W
 from tests.conftest import assert_same_rows
 
 JOBS = ["check_constraints", "find_orphan_facts", "load_warehouse", "drop_unresolved_facts",
-        "table_row_counts", "cluster_fact_layout", "export_filtered_rows"]
+        "table_row_counts", "cluster_fact_layout", "export_filtered_rows", "load_repaired_star",
+        "export_star_csv"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -72,7 +73,8 @@ def test_clean_star_is_loaded_for_later_sessions(spark, mid_dir):
 def test_export_round_trip_keeps_spaces_commas_quotes(spark, scratch_dir):
     from salesloom.sources.csv_text import read_csv_files, write_csv
     # Values made up for the test.
-    df = spark.createDataFrame([(" lead", "trail ", 'a, "b"', None, ""), ("x", "y", "z", "w", "v")],
+    df = spark.createDataFrame([(" lead", "trail ", 'a, "b"', None, ""), ("x", "y", "z", "w", "v"),
+                                ("two\nlines", "a\r\nb", "back\\slash\\", '\\"', '"'), ("c\rd", "\n", ",", "'", "#")],
                                "a string, b string, c string, d string, e string")
     path = write_csv(df, f"{scratch_dir}/roundtrip.csv")
     back = read_csv_files(spark, path, schema=df.schema)
@@ -118,3 +120,28 @@ def test_snake_case_and_reset(spark, scratch_dir):
     assert set(paths) == {"dimension_date", "dimension_product", "dimension_location",
                           "dimension_order", "fact_sales"}
     assert spark.table("fact_sales").count() == 0
+
+
+def test_repaired_star_sets_broken_rows_aside(spark, mid_dir):
+    folder = tempfile.mkdtemp(prefix="broken-star-")
+    star = clean_star(spark)
+    products, facts = star["dimension_product"], star["fact_sales"]
+    # P2 has two categories, so no one knows which is right.
+    star["dimension_product"] = products.union(products).union(spark.createDataFrame(
+        [("P2", "Cat", "Sub"), ("P2", "Other", "Sub")], products.schema))
+    star["fact_sales"] = facts.union(facts).union(spark.createDataFrame(
+        [("ROW_00003", "C1", "O1", "P2", 1, 1, 1.0, 1, 0.0, 1.0),
+         ("ROW_00004", "C1", "O1", "P1", 1, 1, 1.0, 1, 0.0, 1.0),
+         ("ROW_00004", "C2", "O1", "P1", 1, 1, 1.0, 1, 0.0, 1.0)], facts.schema))
+    for name, df in star.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    for run in ("first", "second"):
+        loaded = W.load_repaired_star(spark, folder, f"{folder}/{run}")
+        assert sorted(r.row_id for r in loaded.collect()) == ["ROW_00001", "ROW_00002"]
+        aside = spark.read.parquet(f"{folder}/{run}/set_aside/fact_sales").collect()
+        assert sorted((r.row_id, r.broken_rule) for r in aside) == [
+            ("ROW_00003", "fk_orphan:product_id"), ("ROW_00004", "pk_repeated"), ("ROW_00004", "pk_repeated")]
+        later = spark.newSession()
+        assert later.table("fact_sales").count() == 2 and later.table("v_sales_summary").count() == 1
+    tables = {name: spark.table(name) for name in star}
+    assert integrity.constraint_violations(tables, include_orphans=True).isEmpty()
