@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesloom.session import cut_lineage
 from salesloom.sources.tables import SOURCE_COLUMNS, TEXT_COLUMNS
 
 #: A comma followed by an even number of quotes up to the end of the line,
@@ -134,16 +135,18 @@ def csv_text_lines(spark, path: str) -> DataFrame:
     """Raw text lines of the CSV files under ``path`` as
     ``(file_name, line_no, line)``; numbering restarts at 1 in every file.
 
-    Files are read whole (one task per file, via ``wholetext``) because a
-    line's number depends on every line before it in its file.
+    Large files are read in blocks by many tasks. A line's number is its place
+    in its block plus the lines of the file's earlier blocks, which a table
+    with one row per block holds.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
-    )
-    exploded = files.select(
-        "file_name", F.posexplode(F.split(F.col("value"), "\r?\n", -1)).alias("i", "line")
-    )
-    return exploded.select("file_name", (F.col("i") + 1).cast("long").alias("line_no"), "line")
+    lines = cut_lineage(spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line")))
+    blocks = lines.groupBy("file_name", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    through = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
+    before = blocks.select("file_name", "block", (through - F.col("n") - F.col("first") + 1).alias("shift"))
+    return lines.join(before, ["file_name", "block"]).select(
+        "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
 def write_csv(df: DataFrame, path: str) -> str:
