@@ -81,6 +81,31 @@ def test_knn_takes_the_lowest_ids_of_equal_rows(spark, search):
     assert [r.probability for r in search(train, test).collect()] == [1.0]
 
 
+def test_knn_without_training_rows(spark):
+    test = spark.createDataFrame([(1, "Q", 1, [1.0, 2.5])], "qid long, row_id string, is_profit int, scaled array<double>")
+    train = test.drop("qid").limit(0)
+    for search in (knn.knn_predict, knn.knn_predict_approx):
+        assert [(r.prediction, r.probability) for r in search(train, test).collect()] == [(0, 0.0)]
+
+
+def test_knn_compares_few_pairs():
+    # Ten times the training rows must cost a query far less than ten times the comparisons.
+    def compared(n):
+        rng = np.random.default_rng(1)
+        rows, queries = rng.normal(size=(n, 3)), rng.normal(size=(100, 3))
+        pivots = rows[:math.isqrt(n)]
+        cell = ((rows[:, None] - pivots[None]) ** 2).sum(2).argmin(1)
+        cells = knn.Cells(pivots, np.bincount(cell, minlength=len(pivots)))
+        distances = np.sqrt(((queries[:, None] - rows[None]) ** 2).sum(2))
+        bound = np.sort(distances, axis=1)[:, 4]
+        visited = cells.within(queries, bound)
+        for q, seen in enumerate(visited):
+            assert set(cell[distances[q] <= bound[q]]) <= set(seen)
+        return sum(cells.sizes[seen].sum() for seen in visited)
+
+    assert compared(20_000) < 5 * compared(2_000)
+
+
 def test_svm_probability_is_calibrated(prepared):
     model = TR.models.train_svm(prepared.train, len(prepared.train.first()["scaled"]))
     rows = model.predict(prepared.test, ["is_profit"]).collect()
