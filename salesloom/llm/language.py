@@ -7,8 +7,8 @@ where it ends. The language that needs the fewest phrases per character wins.
 
 from __future__ import annotations
 
+import gc
 import re
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -74,9 +74,18 @@ def count_phrases(text: str, automaton: dict) -> int:
     return phrases + (state is not automaton)
 
 
-@lru_cache(maxsize=2)
+#: The automata that this process built last.
+_built: dict[tuple[tuple[str, str], ...], list[tuple[str, dict]]] = {}
+
+
 def _automata(samples: tuple[tuple[str, str], ...]) -> list[tuple[str, dict]]:
-    return [(lang, suffix_automaton(text)) for lang, text in samples]
+    """An automaton per language. Those of other samples are let go first; their
+    states refer to each other, so only the collector frees them."""
+    if samples not in _built:
+        _built.clear()
+        gc.collect()
+        _built[samples] = [(lang, suffix_automaton(text)) for lang, text in samples]
+    return _built[samples]
 
 
 def labelled_samples(
