@@ -21,14 +21,38 @@ from salesloom.llm.storage import staged
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"]
 MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"]
 
-#: Pattern of each type, tried in this order. The name of a person is one or
-#: two capitalised words after a title.
+#: What may stand between two digits of a phone number.
+GAP = r"(?:\.|[ \u00a0\u202f]?+[()/\u2011\u2013-]{0,2}+[ \u00a0\u202f]?+)"
+#: Forms of phone numbers. Those of a known length come before those that any 8
+#: to 15 digits fit, so that a number that follows is not taken for a part.
+PHONES = [
+    rf"\+(?:3[34](?:{GAP}0\))?(?:{GAP}\d){{9}}|(?:1|7|44)(?:{GAP}0\))?(?:{GAP}\d){{10}})(?![\p{{L}}\d])",
+    rf"\+\d(?:{GAP}\d){{7,14}}(?![\p{{L}}\d])",
+    r"0[1-9](?<pair>[ \u00a0\u202f.-]?)\d\d(?:\k<pair>\d\d){3}(?![\p{L}\d])",
+    # From a 0 on, but no date, fraction or list of single digits.
+    r"(?!\d\d?(?<date>[ ./-])\d\d?\k<date>\d\d(?:\d\d)?(?!\k<date>?\d)|\d\d[./-](?:19|20)\d\d(?!\d)"
+    r"|0[.,]\d+(?![.,]?\d)|0\D{1,3}\d\D)"
+    rf"\(?0(?:{GAP}\d){{7,14}}(?![\p{{L}}\d]|:\d)",
+    r"(?:\+\d{1,3}[ .-]?|1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    r"(?:[6-9]\d\d(?<part>[ \u00a0\u202f.-]?)(?:\d{3}\k<part>\d{3}|\d\d\k<part>\d\d\k<part>\d\d)"
+    r"|[89]\d[ .-]\d{3}[ .-]\d\d[ .-]?\d\d|[2-9]\d\d[2-9]\d{6})(?![\p{L}\d])",
+]
+
+#: The usual groupings of a card number; ``{0}`` names the group of its separator.
+CARD = r"\d{{4}}(?<{0}>[ -]?)(?:\d{{4}}\k<{0}>\d{{4}}\k<{0}>\d{{4}}|\d{{6}}\k<{0}>\d{{4,5}})(?!\d)"
+SECRET_WORD = r"(?i:token|secret|password|passwd|api_key|apikey)\W{1,9}"
+SECRET = r"(?=\D{0,99}\d)[\p{L}\p{N}_+/-]{12,}"
+
+#: Pattern of each type, tried in this order. A card is any 13 to 19 digits but
+#: an ISBN or a time in milliseconds; its checksum is looked at later. The name
+#: of a person is one or two capitalised words after a title.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_.+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63})+",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "card": r"(?<![\p{L}\d])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\d])",
-    "secret": r"(?<=(?i:token|secret|password|passwd|api_key|apikey)\W{1,9})(?=\D{0,99}\d)[\p{L}\p{N}_+/-]{12,}",
+    "phone": rf"(?<![\p{{L}}\d])(?<!\d[.,])(?=[+(\d])(?:{'|'.join(PHONES)})",
+    "card": rf"(?<![\p{{L}}\d])(?!97[89]|1\d{{12}}(?!\d))(?:{CARD.format('usual')}(?:\k<usual>\d{{1,3}}(?!\d))?"
+            rf"|\d(?:(?:[ -](?!{CARD.format('next')}))?\d){{12,18}})(?![\p{{L}}\d])",
+    "secret": rf"(?<={SECRET_WORD}){SECRET}",
     "name": rf"(?<=\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? )\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ANY = "|".join(PATTERNS.values())
@@ -62,6 +86,16 @@ def luhn_sum(digits: Column) -> Column:
         F.lit(0), lambda total, d: total + d)
 
 
+def card_number(entity: Column) -> Column:
+    """The longest run of whole digit groups from the start of ``entity`` that is
+    a valid card number, null if there is none. A security code or a date may follow it."""
+    number = lambda n: F.regexp_replace(F.substring(entity, F.lit(1), n), r"\D", "")
+    ends = F.filter(F.sequence(F.length(entity), F.lit(13), F.lit(-1)), lambda n: (
+        F.substring(entity, n, F.lit(2)).rlike(r"^\d(?!\d)") & F.length(number(n)).between(13, 19)
+        & (luhn_sum(number(n)) % 10 == 0)))
+    return F.substring(entity, F.lit(1), F.get(ends, F.lit(0)))
+
+
 def with_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Add ``surrogate`` to rows of kind, gender, canon and attempt.
 
@@ -84,6 +118,9 @@ def with_surrogates(entities: DataFrame, key: str) -> DataFrame:
     alike = F.array_join(F.transform(F.split("canon", ""), one), "")
     email = F.concat(F.regexp_extract(alike, r"^.*\.", 0), F.regexp_extract("canon", r"[^.]+$", 0))
     body = F.concat(F.substring("canon", 1, 1), F.substring(alike, F.lit(2), F.length("canon") - 2))
+    # A phone number keeps the zeros that make it a national or a foreign one.
+    zeros = F.regexp_extract("canon", "^0{0,2}", 0)
+    phone = F.concat(zeros, F.substring(alike, F.length(zeros) + 1, F.length("canon")))
     check = F.pmod(10 - luhn_sum(F.concat(body, F.lit("0"))) % 10, F.lit(10)).cast("string")
     octet = lambda i, low, n: (low + F.pmod(byte(F.lit(i)) * 256 + byte(F.lit(i + 1)), F.lit(n))).cast("string")
     address = F.concat_ws(".", octet(0, 1, 223), octet(2, 0, 256), octet(4, 0, 256), octet(6, 1, 254))
@@ -95,7 +132,7 @@ def with_surrogates(entities: DataFrame, key: str) -> DataFrame:
         F.when(F.col("gender") == "female", female).otherwise(male))
     return rows.withColumn(
         "surrogate",
-        F.when(F.col("kind") == "email", email).when(F.col("kind") == "card", F.concat(body, check)).when(F.col("kind") == "address", address)
+        F.when(F.col("kind") == "email", email).when(F.col("kind") == "phone", phone).when(F.col("kind") == "card", F.concat(body, check)).when(F.col("kind") == "address", address)
         .when(F.col("kind") == "name", F.when(cyrillic, name(CYRILLIC_SYLLABLES, "на", "ков")).otherwise(
             name(SYLLABLES, "na", "son"))).otherwise(alike)).drop("draw")
 
@@ -159,20 +196,27 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     parts = parts.withColumn("kind", F.when(
         (F.col("kind") == "name") & ~F.col("before").rlike(rf"\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? $"),
         "secret").otherwise(F.col("kind")))
-    words = F.when(F.col("kind") == "name", F.split("entity", " ")).otherwise(F.array("entity"))
+    parts = parts.withColumn("card", F.when(F.col("kind") == "card", card_number(F.col("entity"))))
+    # Digits alone can be a secret too.
+    parts = parts.withColumn("kind", F.when(
+        (F.col("kind") == "card") & F.col("card").isNull() & F.col("before").rlike(SECRET_WORD + "$")
+        & F.col("entity").rlike(f"^{SECRET}$"), "secret").otherwise(F.col("kind")))
+    words = F.when(F.col("kind") == "name", F.split("entity", " ")).otherwise(F.array(F.coalesce("card", "entity")))
+    rest = F.when(F.col("card").isNull(), "").otherwise(F.substring("entity", F.length("card") + 1, F.length("entity")))
     gender = F.when(F.col("kind") != "name", "").when(F.col("before").rlike(female), "female").otherwise("male")
     digits = F.regexp_replace("word", r"\D", "")
     uses = (
-        parts.select("row", "at", "kind", gender.alias("gender"), F.posexplode(words).alias("nth", "word"))
+        parts.where((F.col("kind") != "card") | F.col("card").isNotNull())
+        .select("row", "at", "kind", gender.alias("gender"), rest.alias("rest"), F.posexplode(words).alias("nth", "word"))
         .withColumn("canon", F.when(F.col("kind").isin("phone", "card"), digits)
                     .when(F.col("kind") == "secret", F.col("word")).otherwise(F.lower("word"))))
-    uses = staged(uses.where((F.col("kind") != "card") | (luhn_sum(F.col("canon")) % 10 == 0)), "entity-uses")
+    uses = staged(uses, "entity-uses")
     known = distinct_surrogates(uses, key)
     written = (
         F.when(F.col("kind") == "name", F.initcap("surrogate")).when(F.col("kind") == "address", F.col("surrogate"))
         .otherwise(in_form_of(F.col("word"), F.col("surrogate"))))
     chosen = (
-        uses.join(known, ["kind", "gender", "canon"]).select("row", "at", "nth", written.alias("new"))
+        uses.join(known, ["kind", "gender", "canon"]).select("row", "at", "nth", F.concat(written, "rest").alias("new"))
         .groupBy("row", "at").agg(F.array_sort(F.collect_list(F.struct("nth", "new"))).alias("new"))
         .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("at", F.array_join("new.new", " ")))).alias("new")))
     joined = F.array_join(F.transform("gaps", lambda gap, i: F.concat(

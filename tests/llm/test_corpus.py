@@ -203,6 +203,28 @@ def test_surrogates(spark):
     assert got[3]["text"] is None and got[4]["text"] == "nothing here" and re.search(r"Господин [А-Я][а-я]+ков$", got[5]["text"])
 
 
+def test_numbers_of_every_form_are_replaced(spark):
+    # Invented numbers; the cards are test numbers that no bank issues.
+    phones = [
+        "+33 1 23 45 67 89", "06 12 34 56 78", "06.12.34.56.78", "+49 30 1234567", "030/1234567", "+49 (0)30 1234567",
+        "+34 612 345 678", "612 345 678", "91 234 56 78", "+44 20 7946 0958", "020 7946 0958", "5555550100", "1-555-555-0100",
+    ]
+    cards = ["3782 822463 10005", "2223 0031 2200 3222", "2223003122003222", "4111-1111-1111-1111", "41 11 11 11 11 11 11 11", "3056 930902 5904"]
+    others = ["01.02.2024 12:30", "2024-01-02 03:04:05", "0.12345678", "3.612345678", "0 1 2 3 4 5 6 7 8 9", "4111 1111 1111 1112",
+              "978-3-16-148410-0", "1700000000000"]
+    texts = [f"see {n}, ok" for n in phones + cards + others]
+    texts += ["card 4111 1111 1111 1111 123 end", "no 12 4111 1111 1111 1111 end", "token 1234567890123456 end", "call 06 12 34 56 78 24 h"]
+    got = by_id(surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), key="k"))
+    form = lambda text: re.sub(r"\d", "9", text)
+    assert all(form(got[i]["text"]) == form(t) for i, t in enumerate(texts))
+    changed = len(phones + cards)
+    assert [t for i, t in enumerate(texts[:changed]) if got[i]["text"] == t or got[i]["n_replaced"] != 1] == []
+    assert [got[i]["text"] for i in range(changed, changed + len(others))] == texts[changed:changed + len(others)]
+    card, after, secret, phone = (got[i]["text"] for i in range(changed + len(others), len(texts)))
+    assert card.endswith(" 123 end") and after.startswith("no 12 ") and "1111 1111" not in card + after
+    assert "1234567890123456" not in secret and phone.startswith("call 0") and phone.endswith(" 24 h") and "12 34 56" not in phone
+
+
 def test_surrogates_stay_distinct(spark):
     # More names than two syllables can tell apart, so many have to draw again.
     names = spark.range(600).select(F.lit("name").alias("kind"), F.lit("male").alias("gender"),
