@@ -21,6 +21,18 @@ from salesloom.llm.storage import staged
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"]
 MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"]
 
+#: A title, with academic ones, up to the name.
+TITLE = rf"\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? (?:Prof\.? )?(?:Dr\.? )?"
+#: Small words before a part of a name, and those that follow a title only.
+PARTICLE = r"(?:de(?: l[ao]s?)?|del|della|di|da|dos|du|des|van(?: de[nr]?)?|von(?: de[mnr]| und zu)?|y|bin|ibn) "
+FIRST_PARTICLE = rf"(?:{PARTICLE}|zu |zur |ten |ter )"
+SMALL_WORDS = "de la las lo los del della di da dos du des van den der dem von und zu zur ten ter y bin ibn al el d l".split()
+#: A capitalised word, hyphens and apostrophes included, or an initial.
+CAPITALISED = (
+    r"(?:\p{Ll}{1,2}['’-])?\p{Lu}(?:\.(?= ?\p{Lu})|[\p{L}\p{M}]*+(?:(?:-|['’](?!s\b))\p{L}[\p{L}\p{M}]*+)*+)")
+#: What a text is cut into to look for names: words, elided ones, and the rest.
+TOKEN = r"\p{L}['’](?=\p{L})|\p{L}[\p{L}\p{M}]*+|[^\p{L}]++"
+
 #: What may stand between two digits of a phone number.
 GAP = r"(?:\.|[ \u00a0\u202f]?+[()/\u2011\u2013-]{0,2}+[ \u00a0\u202f]?+)"
 #: Forms of phone numbers. Those of a known length come before those that any 8
@@ -45,7 +57,7 @@ SECRET = r"(?=\D{0,99}\d)[\p{L}\p{N}_+/-]{12,}"
 
 #: Pattern of each type, tried in this order. A card is any 13 to 19 digits but
 #: an ISBN or a time in milliseconds; its checksum is looked at later. The name
-#: of a person is one or two capitalised words after a title.
+#: of a person is all capitalised words after a title, with the particles between.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_.+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63})+",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
@@ -53,7 +65,7 @@ PATTERNS = {
     "card": rf"(?<![\p{{L}}\d])(?!97[89]|1\d{{12}}(?!\d))(?:{CARD.format('usual')}(?:\k<usual>\d{{1,3}}(?!\d))?"
             rf"|\d(?:(?:[ -](?!{CARD.format('next')}))?\d){{12,18}})(?![\p{{L}}\d])",
     "secret": rf"(?<={SECRET_WORD}){SECRET}",
-    "name": rf"(?<=\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? )\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?<={TITLE})(?!(?:Dr|Prof)\b){FIRST_PARTICLE}?{CAPITALISED}(?:(?: |(?<=\.))(?:{PARTICLE})?{CAPITALISED})*+",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -74,7 +86,7 @@ def entity_type(entity: Column) -> Column:
     kind = F.when(entity.rlike("^(?:" + PATTERNS["email"] + ")$"), "email")
     for name in ("address", "phone", "card"):
         kind = kind.when(entity.rlike("^(?:" + PATTERNS[name] + ")$"), name)
-    return kind.when(entity.rlike(r"^\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?$"), "name").otherwise("secret")
+    return kind.when(entity.rlike(r"^[\p{L}\p{M} .'’-]+$"), "name").otherwise("secret")
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -171,13 +183,27 @@ def in_form_of(entity: Column, surrogate: Column) -> Column:
     return F.aggregate(F.split(entity, ""), F.struct(F.lit("").alias("out"), F.lit(0).alias("used")), step)["out"]
 
 
+def with_names_replaced(text: Column, names: Column) -> Column:
+    """struct<text, n>: the text with its capitalised words that are keys of
+    ``names`` replaced, and how many those are."""
+    new = lambda token: F.when(token.rlike(r"^\p{Lu}"), F.try_element_at(names, F.lower(token)))
+    pairs = F.transform(F.regexp_extract_all(text, F.lit(f"({TOKEN})"), F.lit(0)), lambda token: F.struct(
+        token.alias("old"), new(token).alias("new")))
+    return F.aggregate(
+        F.array(pairs), F.struct(F.lit("").alias("text"), F.lit(0).alias("n")), lambda _, found: F.struct(
+            F.array_join(F.transform(found, lambda p: F.coalesce(p["new"], p["old"])), "").alias("text"),
+            F.size(F.filter(found, lambda p: p["new"].isNotNull())).alias("n")))
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every text with its personal data replaced.
 
     One row per input row: doc_id, n_replaced, text. E-mail addresses are the
     same entity whatever their case, numbers whatever their punctuation, and a
     person's names count word by word, so the surname alone gets the same
-    surrogate as in the full name. Numbers that fail the card checksum stay.
+    surrogate as in the full name. Those words are also replaced wherever else
+    they stand capitalised in the text, as at their first place after a title.
+    Numbers that fail the card checksum stay.
     Texts without personal data, null ones too, are returned as they are.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -189,19 +215,19 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         rows.where(has_any).select(
             F.monotonically_increasing_id().alias("row"), "doc_id", "found", F.split("text", ANY, -1).alias("gaps")),
         "texts-with-entities")
-    female = rf"\b(?:{'|'.join(FEMALE_TITLES)})\.? $"
+    female = rf"\b(?:{'|'.join(FEMALE_TITLES)})\.? (?:(?:Dr|Prof)\.? )*$"
     parts = marked.select("row", F.posexplode(F.arrays_zip("found", "gaps")).alias("at", "part")).select(
         "row", "at", F.col("part.found").alias("entity"), F.col("part.gaps").alias("before")).where("entity is not null")
     parts = parts.withColumn("kind", entity_type(F.col("entity")))
     parts = parts.withColumn("kind", F.when(
-        (F.col("kind") == "name") & ~F.col("before").rlike(rf"\b(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? $"),
+        (F.col("kind") == "name") & ~F.col("before").rlike(TITLE + "$"),
         "secret").otherwise(F.col("kind")))
     parts = parts.withColumn("card", F.when(F.col("kind") == "card", card_number(F.col("entity"))))
     # Digits alone can be a secret too.
     parts = parts.withColumn("kind", F.when(
         (F.col("kind") == "card") & F.col("card").isNull() & F.col("before").rlike(SECRET_WORD + "$")
         & F.col("entity").rlike(f"^{SECRET}$"), "secret").otherwise(F.col("kind")))
-    words = F.when(F.col("kind") == "name", F.split("entity", " ")).otherwise(F.array(F.coalesce("card", "entity")))
+    words = F.when(F.col("kind") == "name", F.regexp_extract_all("entity", F.lit(f"({TOKEN})"), F.lit(0))).otherwise(F.array(F.coalesce("card", "entity")))
     rest = F.when(F.col("card").isNull(), "").otherwise(F.substring("entity", F.length("card") + 1, F.length("entity")))
     gender = F.when(F.col("kind") != "name", "").when(F.col("before").rlike(female), "female").otherwise("male")
     digits = F.regexp_replace("word", r"\D", "")
@@ -209,18 +235,32 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         parts.where((F.col("kind") != "card") | F.col("card").isNotNull())
         .select("row", "at", "kind", gender.alias("gender"), rest.alias("rest"), F.posexplode(words).alias("nth", "word"))
         .withColumn("canon", F.when(F.col("kind").isin("phone", "card"), digits)
-                    .when(F.col("kind") == "secret", F.col("word")).otherwise(F.lower("word"))))
+                    .when(F.col("kind") == "secret", F.col("word"))
+                    .when((F.col("kind") == "name") & (~F.col("word").rlike(r"^\p{L}[\p{L}\p{M}]*$") | F.lower("word").isin(SMALL_WORDS)), None)
+                    .otherwise(F.lower("word"))))
     uses = staged(uses, "entity-uses")
-    known = distinct_surrogates(uses, key)
+    known = distinct_surrogates(uses.where("canon is not null"), key)
     written = (
-        F.when(F.col("kind") == "name", F.initcap("surrogate")).when(F.col("kind") == "address", F.col("surrogate"))
+        F.when(F.col("canon").isNull(), F.col("word"))
+        .when(F.col("kind") == "name", F.initcap(F.when(F.length("canon") == 1, F.substring("surrogate", 1, 1)).otherwise(F.col("surrogate"))))
+        .when(F.col("kind") == "address", F.col("surrogate"))
         .otherwise(in_form_of(F.col("word"), F.col("surrogate"))))
+    replaced = staged(
+        uses.join(known, ["kind", "gender", "canon"], "left")
+        .select("row", "at", "nth", "kind", "canon", F.concat(written, "rest").alias("new")), "entity-surrogates")
     chosen = (
-        uses.join(known, ["kind", "gender", "canon"]).select("row", "at", "nth", F.concat(written, "rest").alias("new"))
-        .groupBy("row", "at").agg(F.array_sort(F.collect_list(F.struct("nth", "new"))).alias("new"))
-        .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("at", F.array_join("new.new", " ")))).alias("new")))
+        replaced.groupBy("row", "at").agg(F.array_sort(F.collect_list(F.struct("nth", "new"))).alias("new"))
+        .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("at", F.array_join("new.new", "")))).alias("new")))
+    names = (
+        replaced.where((F.col("kind") == "name") & (F.length("canon") > 1))
+        .groupBy("row", "canon").agg(F.min_by("new", F.struct("at", "nth")).alias("new"))
+        .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("canon", "new"))).alias("names")))
+    # Gaps as they are, or with the names that stand there without a title.
+    gaps = F.transform("gaps", lambda gap: F.when(F.col("names").isNotNull(), with_names_replaced(gap, F.col("names")))
+                       .otherwise(F.struct(gap.alias("text"), F.lit(0).alias("n"))))
     joined = F.array_join(F.transform("gaps", lambda gap, i: F.concat(
-        gap, F.coalesce(F.try_element_at("new", i), F.get("found", i), F.lit("")))), "")
-    changed = marked.join(chosen, "row", "left").select(
-        "doc_id", F.coalesce(F.size("new"), F.lit(0)).alias("n_replaced"), joined.alias("text"))
+        gap["text"], F.coalesce(F.try_element_at("new", i), F.get("found", i), F.lit("")))), "")
+    n_replaced = F.coalesce(F.size("new"), F.lit(0)) + F.aggregate("gaps", F.lit(0), lambda n, gap: n + gap["n"])
+    changed = marked.join(chosen, "row", "left").join(names, "row", "left").withColumn("gaps", gaps).select(
+        "doc_id", n_replaced.alias("n_replaced"), joined.alias("text"))
     return rows.where(~has_any).select("doc_id", F.lit(0).alias("n_replaced"), "text").unionByName(changed)

@@ -225,6 +225,27 @@ def test_numbers_of_every_form_are_replaced(spark):
     assert "1234567890123456" not in secret and phone.startswith("call 0") and phone.endswith(" 24 h") and "12 34 56" not in phone
 
 
+def test_whole_names_and_later_mentions_are_replaced(spark):
+    # Invented mentions of people.
+    texts = [
+        "El Señor Gabriel García Márquez vino. Márquez habló.", "Herr Jean-Luc Picard kam. Picard ging, Jean-Luc auch.",
+        "Mrs Anna Holt came. Holt said that Anna's holt is HOLT-proof.", "Frau Dr. Eva von der Leyden und Mr J. R. O'Brien; O'Brien left.",
+        "Monsieur de Villon, d'Artagnan", "Holt stays here, no title. Call 555-555-0100.",
+    ]
+    got = by_id(surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), key="k"))
+    out = [got[i]["text"] for i in range(len(texts))]
+    last, later = re.fullmatch(r"El Señor \w+ \w+ (\w+) vino\. (\w+) habló\.", out[0]).groups()
+    assert last == later and not re.search("Gabriel|García|Márquez", out[0])
+    a, b, c, d, e, f = re.fullmatch(r"Herr (\w+)-(\w+) (\w+) kam\. (\w+) ging, (\w+)-(\w+) auch\.", out[1]).groups()
+    assert (a, b, c) == (e, f, d) and not {a, b, c} & {"Jean", "Luc", "Picard"}
+    anna, holt = re.match(r"Mrs (\w+) (\w+) came", out[2]).groups()
+    assert out[2] == f"Mrs {anna} {holt} came. {holt} said that {anna}'s holt is {holt}-proof." and got[2]["n_replaced"] == 4
+    eva, brien = re.fullmatch(r"Frau Dr\. (\w+ von der \w+) und Mr \w\. \w\. O'(\w+); O'\2 left\.", out[3]).groups()
+    assert "Eva" not in eva and "Leyden" not in eva and brien != "Brien"
+    assert re.fullmatch(r"Monsieur de \w+, d'Artagnan", out[4]) and "Villon" not in out[4]
+    assert out[5].startswith("Holt stays here, no title. Call ")
+
+
 def test_surrogates_stay_distinct(spark):
     # More names than two syllables can tell apart, so many have to draw again.
     names = spark.range(600).select(F.lit("name").alias("kind"), F.lit("male").alias("gender"),
