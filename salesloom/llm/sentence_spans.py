@@ -26,18 +26,22 @@ WORD = re.compile(r"\s*\S+\s*")
 
 def sentences(text: str, longest: int) -> list[str]:
     """The text in pieces that join to it again: its sentences. One of more
-    than ``longest`` words is cut after every word whose checksum is divisible
-    by half that number, so equal passages are cut alike wherever they begin."""
+    than ``longest`` words is cut after the word with the smallest checksum in
+    each window of half that many words. So equal passages are cut alike
+    wherever they begin, and no piece is longer than a window."""
+    window = longest // 2
     out: list[str] = []
     for part in SENTENCE.findall(text):
         if part.count(" ") < longest:
             out.append(part)
             continue
-        begin = 0
-        for word in WORD.finditer(part):
-            if not crc32(word[0].strip().lower().encode()) % (longest // 2):
-                out.append(part[begin:word.end()])
-                begin = word.end()
+        begin, words = 0, list(WORD.finditer(part))
+        sums = np.array([crc32(word[0].strip().lower().encode()) for word in words])
+        if len(words) >= window:
+            smallest = np.lib.stride_tricks.sliding_window_view(sums, window).argmin(axis=1)
+            for i in np.unique(smallest + np.arange(len(smallest))).tolist():
+                out.append(part[begin:words[i].end()])
+                begin = words[i].end()
         out.append(part[begin:])
     return [part for part in out if part]
 

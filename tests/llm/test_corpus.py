@@ -265,6 +265,20 @@ def test_repeated_passages(docs, spark):
     assert "same" not in got[2]["text"] and got[2]["text"].split() == f"{unique('c', 40)} {unique('d', 40)}".split()
 
 
+def test_passages_inside_long_sentences_are_found(spark):
+    # Each passage of 51 words stands in the middle of a long sentence, twice.
+    pick = random.Random(5)
+    text = lambda first, n: " ".join(first + "".join(pick.choices("abcdefghij", k=7)) for _ in range(n))
+    rows = []
+    for i in range(300):
+        passage = text("s", 51)
+        rows += [(i + 1000 * copy, f"{text('o', 30)} {passage} {text('o', 30)}.") for copy in range(2)]
+    got = by_id(sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(got[i]["text"] == t for i, t in rows if i < 1000)
+    left = [[w[0] for w in got[i + 1000]["text"].split()] for i in range(300)]
+    assert all(words.count("o") == 60 and words.count("s") < 30 for words in left)
+
+
 def test_copied_lines(docs):
     got = by_id(line_runs.remove_copied_lines(docs, min_chars=3))
     assert got[11]["text"] == "a\nb\n\na\nb"
