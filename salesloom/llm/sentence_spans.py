@@ -35,17 +35,27 @@ def sentences(text: str, longest: int) -> list[str]:
         if part.count(" ") < longest:
             out.append(part)
             continue
-        begin, words = 0, list(WORD.finditer(part))
-        sums = np.array([crc32(word[0].strip().lower().encode()) for word in words])
-        if len(words) >= window:
-            smallest = np.lib.stride_tricks.sliding_window_view(sums, window).argmin(axis=1)
-            for i in np.unique(smallest + np.arange(len(smallest))).tolist():
-                out.append(part[begin:words[i].end()])
-                begin = words[i].end()
-        out.append(part[begin:])
+        words, begin = WORD.findall(part) or [part], 0
+        for end in _window_cuts([crc32(word.encode()) for word in part.lower().split()], window):
+            out.append("".join(words[begin:end]))
+            begin = end
+        out.append("".join(words[begin:]))
     return [part for part in out if part]
 
 
+def _window_cuts(sums: list[int], window: int) -> list[int]:
+    """The places after the first smallest number of each window, in order."""
+    if len(sums) < window:
+        return []
+    # Number and place in one, so that minima over 1, 2, 4, ... neighbours tell both.
+    least, seen = (np.array(sums, np.int64) << 31) + np.arange(1, len(sums) + 1), 1
+    while seen < window:
+        step = min(seen, window - seen)
+        least = np.minimum(least[:-step], least[step:])
+        seen += step
+    return list(dict.fromkeys((least & (1 << 31) - 1).tolist()))
+
+
 def spans(parts: list[str], run: int, min_words: int) -> tuple[list[int], list[int], list[int]]:
     """From every sentence on, the shortest run of at least ``run`` sentences
     and ``min_words`` words: its hash, its first sentence and the one after its
