@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.llm import (
-    exact_dedup, language, line_frequency, line_runs, mixing, pieces, rule_ensemble, sentence_spans, simhash, surrogates,
+    exact_dedup, importance, language, line_frequency, line_runs, mixing, pieces, rule_ensemble, sentence_spans, simhash,
+    surrogates, url_filter, whitening,
 )
 from salesloom.llm.storage import staged
 
 
+#: Sites and parts of sites that a crawl takes or leaves.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"),
+             ("com/de/", "block")]
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -88,3 +94,23 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_copied_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without runs of lines that occur earlier."""
     return line_runs.remove_copied_lines(documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every embedding. Deviations beyond a
+    long, possible from about a billion vectors on, are null."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet")).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return importance.resample(documents(spark, folder), benchmark).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address rules allow or block every page. URLs that fit none are allowed."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_filter.filter_urls(spark.read.parquet(f"{folder}/pages.parquet"), rules)
