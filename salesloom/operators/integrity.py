@@ -8,9 +8,13 @@ are unioned into one small report of broken rules.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.operators.key_bitmaps import with_possible_members
+from salesloom.session import cut_lineage
 from salesloom.sources.tables import LOCATION_COLUMNS
 
 #: Primary key of each star table.
@@ -106,19 +110,24 @@ def constraint_violations(tables: dict[str, DataFrame], include_orphans: bool =
 
 def orphan_facts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (fact row, foreign key) whose non-null key names no
-    parent row; a repeated fact row is listed each time."""
+    parent row; a repeated fact row is listed each time.
+
+    Only the distinct keys of the facts meet the parents. The facts themselves
+    stay where they are, except for those whose key may be one without a parent.
+    """
     fact = tables["fact_sales"]
-    parts = []
-    for column, (parent, parent_col) in FOREIGN_KEYS.items():
-        keys = tables[parent].select(F.col(parent_col).alias(column))
-        missing = fact.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
-        parts.append(missing.select(
-            "row_id", F.lit(column).alias("foreign_key"), F.col(column).cast("string").alias("value")
-        ))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    missing = []
+    for column, (parent, parent_key) in FOREIGN_KEYS.items():
+        named = tables[parent].select(F.col(parent_key).alias(column))
+        unnamed = fact.select(column).dropna().distinct().join(named, column, "left_anti")
+        missing.append(unnamed.select(F.lit(column).alias("foreign_key"), F.col(column).cast("string").alias("value")))
+    missing = cut_lineage(reduce(DataFrame.unionAll, missing))
+    references = fact.select("row_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("foreign_key"), F.col(c).cast("string").alias("value")) for c in FOREIGN_KEYS
+    ])).alias("key")).select("row_id", "key.*").filter(F.col("value").isNotNull())
+    keys = ["foreign_key", "value"]
+    suspects = with_possible_members(references, missing, keys, "suspect").filter("suspect").drop("suspect")
+    return suspects.join(missing, keys, "left_semi").select("row_id", *keys)
 
 
 def with_broken_rule(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:

@@ -108,3 +108,21 @@ def assert_same_rows(spark_df, con, sql: str) -> None:
     for g, w in zip(got, want):
         assert len(g) == len(w)
         assert all(_close(x, y) for x, y in zip(g, w)), (g, w)
+
+
+def plan_metric(df, node: str, metric: str) -> int:
+    """The sum of a metric over the plan nodes of ``df`` whose name starts with
+    ``node``, after running it."""
+    df.collect()
+    total, todo = 0, [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        at = todo.pop()
+        kind, children = at.getClass().getSimpleName(), at.children()
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(at.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(at.plan())
+        todo += [children.apply(i) for i in range(children.size())]
+        if at.nodeName().startswith(node) and at.metrics().contains(metric):
+            total += at.metrics().apply(metric).value()
+    return total
