@@ -293,6 +293,34 @@ def test_copied_runs_need_their_length(spark):
     assert [got[i]["text"] for i in (1, 2, 3, 4)] == [rows[0][1], lines(9, 8), rows[2][1], "\n" + lines(6)]
 
 
+def test_copies_from_two_places_are_no_copied_run(spark):
+    a, b = "a" * 40, "b" * 40
+    rows = [(1, f"{a}\n{b}"), (2, f"{b}\n{a}"), (3, f"{a}\n{b}\n{a}"), (4, f"x\n{a}\n \n{b}\n{a}")]
+    got = by_id(line_runs.remove_copied_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_chars=100))
+    assert [got[i]["text"] for i in (1, 2, 3, 4)] == [t for _, t in rows[:3]] + ["x\n "]
+
+
+@pytest.mark.parametrize("min_chars", [1, 7, 16])
+def test_copied_runs_equal_brute_force(spark, min_chars):
+    pick = random.Random(min_chars)
+    texts = ["\n".join(pick.choices(["a", "bb", " ccc ", "dddd", "e e", ""], k=pick.randrange(30))) for _ in range(40)]
+    full = [[(i, x.strip()) for i, x in enumerate(t.split("\n")) if x.strip()] for t in texts]
+    seen, want = set(), {}
+    for d, (text, lines) in enumerate(zip(texts, full)):
+        words, gone = [x for _, x in lines], set()
+        # Runs are added by their start, so a run that begins at i finds those that begin before.
+        for i in range(len(words)):
+            runs = [tuple(words[i:j]) for j in range(i + 1, len(words) + 1)]
+            for run in runs:
+                if run in seen and sum(map(len, run)) >= min_chars:
+                    gone.update(n for n, _ in lines[i:i + len(run)])
+            seen.update(runs)
+        want[d] = (len(gone), "\n".join(x for n, x in enumerate(text.split("\n")) if n not in gone))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = by_id(line_runs.remove_copied_lines(df, min_chars=min_chars))
+    assert {i: (r["n_removed"], r["text"]) for i, r in got.items()} == want
+
+
 def test_rule_ensemble(spark):
     good = [(i, prose(i, 100 + i), 1) for i in range(60)]
     bad = [(100 + i, " ".join(f"{w}$$$" for w in prose(i, 80).split()), 0) for i in range(40)]
