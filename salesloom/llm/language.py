@@ -92,12 +92,13 @@ def labelled_samples(
     docs: DataFrame, learn_from: Column, fit_rows: int, fit_chars: int,
     id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
 ) -> tuple[tuple[str, str], ...]:
-    """Per language, the text its automaton is built from: ``fit_rows`` labelled
-    rows at most, chosen by a hash, with ``fit_chars`` characters of each."""
+    """Per language, the text its automaton is built from: the whole texts of
+    ``fit_rows`` labelled rows at most, chosen by a hash among those whose text has
+    no more than ``fit_chars`` characters."""
     order = Window.partitionBy("lang").orderBy("h", "text")
     rows = (
-        docs.where(learn_from & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-        .select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, fit_chars).alias("text"),
+        docs.where(learn_from & F.col(lang_col).isNotNull() & (F.length(text_col) <= fit_chars) & F.col(text_col).rlike(r"\p{L}"))
+        .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                 F.xxhash64(id_col, text_col).alias("h"))
         .withColumn("n", F.row_number().over(order)).where(F.col("n") <= fit_rows)
         .orderBy("lang", "n").collect())
@@ -124,7 +125,8 @@ def language_of(text: Column, samples: tuple[tuple[str, str], ...]) -> Column:
             [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
             ["lang_pred", "score"])
 
-    return predict_all(text)
+    # Parsed once, also where a filter reads the result before it is returned.
+    return predict_all.asNondeterministic()(text)
 
 
 def identify_languages(

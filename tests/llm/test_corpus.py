@@ -144,9 +144,12 @@ def test_language(spark):
     north, south = ["kal", "tur", "vik", "sno"], ["lami", "rosa", "venu", "tiko"]
     text = lambda words, seed: " ".join(random.Random(seed).choices(words, k=40))
     rows = [(i, text((north, south)[i % 2], i), ("no", "so")[i % 2]) for i in range(20)]
-    taught = spark.createDataFrame(rows + [(98, None, "no"), (99, "kal", None)], "doc_id long, text string, lang string")
-    samples = language.labelled_samples(taught, F.lit(True), fit_rows=5, fit_chars=100)
+    odd = [(97, text(south, 1) * 3, "no"), (98, None, "no"), (99, "kal", None)]
+    taught = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    samples = language.labelled_samples(taught, F.lit(True), fit_rows=5, fit_chars=250)
     assert [lang for lang, _ in samples] == ["no", "so"]
+    # Five whole texts each, and none of the long one.
+    assert all(len(sample.split()) == 200 and not set(sample.split()) - set(words) for (_, sample), words in zip(samples, (north, south)))
     asked = spark.createDataFrame([(1, text(north, 77)), (2, text(south, 78)), (3, None), (4, "12 !!")], "doc_id long, text string")
     got = by_id(language.identify_languages(asked, samples))
     assert [got[i]["lang_pred"] for i in (1, 2, 3, 4)] == ["no", "so", "und", "und"]
@@ -344,6 +347,12 @@ def test_operators_take_empty_tables(spark, docs):
         assert result.count() == 0
 
 
+def test_pipeline_fills_in_languages(spark, docs):
+    found = by_id(corpus_pipeline.identify_language(spark, docs, ""))
+    assert set(found) == {i for i, t in enumerate(ODD_TEXTS) if re.search("[a-z]", t or "")}
+    assert {r["lang"] for r in found.values()} == {"en"}
+
+
 def test_pipeline_stages(spark, docs):
     left = docs.union(docs.limit(1))
     for name, stage in corpus_pipeline.STAGES:
