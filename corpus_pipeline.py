@@ -18,11 +18,13 @@ from salesloom.llm.storage import staged
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without any
-    letter go. Without labelled documents all texts with a letter stay."""
+    letter go. The language found fills in missing labels. Without labelled
+    documents all texts with a letter stay, as they are."""
     samples = language.labelled_samples(docs, F.lit(True), fit_rows=40, fit_chars=1_500)
     if not samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language.language_of(F.col("text"), samples)["lang_pred"] != language.UNKNOWN)
+    found = docs.select(*docs.columns, language.language_of(F.col("text"), samples)["lang_pred"].alias("_lang_found"))
+    return found.where(F.col("_lang_found") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "_lang_found")).drop("_lang_found")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
