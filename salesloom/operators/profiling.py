@@ -2,10 +2,10 @@
 
 Each profile is one aggregation over all columns at once (one scan), then
 ``explode``d into one row per column. Exact quartiles (linear
-interpolation at position (count-1)*p) come from a distributed sort of the
-values, never from one task holding a column; the ``approx_*`` variants use
-``percentile_approx`` and ``approx_count_distinct`` sketches whose memory
-does not grow with the data, and need no sort.
+interpolation at position (count-1)*p) come from counts of the values in ever
+finer buckets (see :mod:`salesloom.operators.ranks`), in a few passes; the
+``approx_*`` variants need one, with ``percentile_approx`` and
+``approx_count_distinct`` sketches whose memory does not grow with the data.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesloom.functions import nan_to_null
-from salesloom.operators.keys import number_rows_counted
+from salesloom.operators.ranks import values_at_ranks
 from salesloom.sources.tables import MEASURE_COLUMNS, SOURCE_COLUMNS
 
 
@@ -36,52 +36,21 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     """Exact quantiles with linear interpolation between the sorted values at
     positions floor((n-1)p) and ceil((n-1)p), per measure (NaN as null).
 
-    Values are unpivoted to (measure, value) and ranked by a distributed
-    sort (range partitioning, see :func:`salesloom.operators.keys.number_rows`);
-    only the rows at the needed ranks, at most two per quantile and measure,
-    are then brought together. No task ever holds a whole column.
-
     Returns one row per measure: ``column_name``, ``count`` and one column
     ``q<i>`` per probability.
     """
-    cols = list(columns)
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("m"), _measure(df, c).alias("v")) for i, c in enumerate(cols)
-    ])).alias("_p")).select("_p.*").filter(F.col("v").isNotNull())
-    # Equal values are interchangeable; a seeded random tie-breaker spreads a
-    # value shared by many rows over several range partitions.
-    long = long.withColumn("_tie", F.rand(17))
-    ranked, _ = number_rows_counted(long, ["m", "v", "_tie"], "pos")
-    counts = {r["m"]: r["n"] for r in ranked.groupBy("m").agg(F.count(F.lit(1)).alias("n")).collect()}
-    start, wanted = {}, {}
-    offset = 0
-    for i in range(len(cols)):
-        start[i] = offset
-        n = counts.get(i, 0)
-        for p in probs:
-            if n:
-                lo = int(math.floor((n - 1) * p))
-                wanted.setdefault(i, set()).update({lo, min(lo + 1, n - 1)})
-        offset += n
-    positions = [start[i] + r + 1 for i, ranks in wanted.items() for r in ranks]
-    picked = {}
-    if positions:
-        for r in ranked.filter(F.col("pos").isin(positions)).select("m", "pos", "v").collect():
-            picked[(r["m"], r["pos"] - start[r["m"]] - 1)] = r["v"]
+    def neighbours(n: int) -> set[int]:
+        lower = [math.floor((n - 1) * p) for p in probs]
+        return {*lower, *(min(rank + 1, n - 1) for rank in lower)}
+
     rows = []
-    for i, c in enumerate(cols):
-        n = counts.get(i, 0)
-        qs = []
-        for p in probs:
-            if not n:
-                qs.append(None)
-                continue
-            h = (n - 1) * p
-            lo = int(math.floor(h))
-            hi = min(lo + 1, n - 1)
-            a, b = picked[(i, lo)], picked[(i, hi)]
-            qs.append(float(a + (h - lo) * (b - a)))
-        rows.append((c, n, *qs))
+    for column, (n, values) in values_at_ranks(df, {c: _measure(df, c) for c in columns}, neighbours).items():
+        quantiles = []
+        for p in probs if n else ():
+            rank, part = divmod((n - 1) * p, 1)
+            low, high = values[int(rank)], values[min(int(rank) + 1, n - 1)]
+            quantiles.append(low + part * (high - low))
+        rows.append((column, n, *(quantiles or [None] * len(probs))))
     names = ", ".join(f"q{j} double" for j in range(len(probs)))
     return df.sparkSession.createDataFrame(rows, f"column_name string, count long, {names}")
 
