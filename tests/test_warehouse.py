@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesloom.operators import integrity
 from salesloom.plans import lines
 from salesloom.plans import warehouse as W
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, plan_metric
 
 JOBS = ["check_constraints", "find_orphan_facts", "load_warehouse", "drop_unresolved_facts",
         "table_row_counts", "cluster_fact_layout", "export_filtered_rows", "load_repaired_star",
@@ -93,6 +93,23 @@ def test_clustered_layout_has_narrow_file_ranges(spark, mid_dir, scratch_dir):
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
+@pytest.mark.parametrize("key", ["order_id", "customer_id", "product_id"])
+def test_lookups_by_any_key_skip_row_groups(spark, mid_dir, scratch_dir, key):
+    from salesloom.sources.warehouse import FACT_CLUSTER_KEYS, clustered_write
+    path = f"{scratch_dir}/lookups_{key}"
+    fact = spark.read.parquet(f"{mid_dir}/fact_sales.parquet")
+    # Without a dictionary, as for a key with very many values.
+    plain = f"parquet.enable.dictionary#{key}"
+    spark.sparkContext._jsc.hadoopConfiguration().set(plain, "false")
+    clustered_write(fact, path, FACT_CLUSTER_KEYS, max_records_per_file=500)
+    value = fact.groupBy(key).count().where(f"{key} IS NOT NULL").orderBy("count", key).first()[key]
+    found = spark.read.parquet(path).where(F.col(key) == value)
+    hits = found.count()
+    assert hits == fact.where(F.col(key) == value).count()
+    # Every hit may lie in a file of its own; a filter may be wrong once.
+    assert plan_metric(found, "Scan parquet", "numOutputRows") <= 500 * (hits + 1) < fact.count()
+
+
 def test_table_sizes_largest_first(spark, mid_dir):
     rows = W.table_sizes(spark, mid_dir).collect()
     assert [r.table_name for r in rows][0] == "fact_sales"
