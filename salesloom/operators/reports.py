@@ -295,13 +295,29 @@ def region_scorecard(view: DataFrame) -> DataFrame:
 CUBE_KEYS = ["year", "month", "month_name", "category", "region", "city", "state", "discount"]
 
 
-def dashboard_cube(view_with_month: DataFrame) -> DataFrame:
-    """The filtered view rolled up to :data:`CUBE_KEYS` with additive
-    measures, so every panel is an aggregation of this (much smaller) table
-    instead of another pass over the facts."""
-    v = with_position(view_with_month)
+#: Groups of row ids that differ only in the number at their end, 64 numbers each.
+ROW_GROUPS = ["row_prefix", "row_digits", "row_word"]
+
+
+def dashboard_rollup(view_with_month: DataFrame) -> DataFrame:
+    """All that the dashboard needs from the filtered view, in one pass over it:
+    the rows of :func:`dashboard_cube` and those that :func:`distinct_row_ids`
+    counts.
+
+    The cube has additive measures per :data:`CUBE_KEYS`. Distinct row ids don't
+    add up, so they are kept as bitmaps, one word for 64 consecutive numbers."""
+    parts = r"(?s)^(.*?)([0-9]{0,18})$"
+    digits = F.regexp_extract("row_id", parts, 2)
+    number = F.coalesce(digits.try_cast("long"), F.lit(0))
+    v = with_position(view_with_month).withColumns({
+        "row_prefix": F.regexp_extract("row_id", parts, 1), "row_digits": F.length(digits),
+        "row_word": F.shiftright(number, 6),
+        "row_bit": F.when(F.col("row_id").isNotNull(), F.call_function(
+            "shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int")))})
     loss = is_loss("profit")
-    return v.groupBy(*CUBE_KEYS).agg(
+    return v.groupingSets([CUBE_KEYS, ROW_GROUPS], *CUBE_KEYS, *ROW_GROUPS).agg(
+        (F.grouping("row_word") == 1).alias("in_cube"),
+        F.bit_or("row_bit").alias("row_bits"),
         F.sum("sales").alias("sum_sales"),
         F.sum("profit").alias("sum_profit"),
         F.count("profit").alias("n_profit"),
@@ -318,6 +334,18 @@ def _mean(total: str, count: str) -> Column:
     return F.try_divide(F.sum(total), F.sum(count).cast("double"))
 
 
+def dashboard_cube(rollup: DataFrame) -> DataFrame:
+    """The view's measures per :data:`CUBE_KEYS`. Every panel is an aggregation of
+    this much smaller table."""
+    return rollup.filter("in_cube").drop("in_cube", "row_bits", *ROW_GROUPS)
+
+
+def distinct_row_ids(rollup: DataFrame) -> DataFrame:
+    """One row: the number of distinct non-null row ids."""
+    return rollup.filter("NOT in_cube").agg(
+        F.coalesce(F.sum(F.bit_count("row_bits")), F.lit(0)).cast("long").alias("total_orders"))
+
+
 def panels_from_cube(cube: DataFrame, distinct_rows: DataFrame, years: Sequence[int] = ()) -> dict[str, DataFrame]:
     """Every dashboard panel from the cube; ``distinct_rows`` is the one-row
     count of distinct row ids, the only measure the cube cannot add up.
@@ -371,8 +399,3 @@ def panels_from_cube(cube: DataFrame, distinct_rows: DataFrame, years: Sequence[
         "loss_by_region": lossy.groupBy("region").agg(F.sum("sum_loss").alias("profit")),
         "profit_by_discount": cube.groupBy("discount").agg(_mean("sum_profit", "n_profit").alias("profit")),
     }
-
-
-def distinct_row_ids(view: DataFrame) -> DataFrame:
-    """One row: the number of distinct non-null row ids."""
-    return view.agg(F.count_distinct("row_id").alias("total_orders"))

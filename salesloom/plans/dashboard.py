@@ -156,22 +156,19 @@ def dashboard_refresh(
     years: Years = (),
     categories: Names = (),
     regions: Names = (),
-    materialize: bool = True,
 ) -> dict[str, DataFrame]:
     """Every dashboard panel for one filter choice, keyed by panel name.
 
-    The filtered view is read once into a compact cube (see
-    :func:`salesloom.operators.reports.dashboard_cube`) and every panel
-    aggregates the cube; only the distinct row-id count needs a second pass
-    over the view. With ``materialize`` the cube is checkpointed, so panels
+    The filtered view is joined and read once (see
+    :func:`salesloom.operators.reports.dashboard_rollup`), and every panel
+    aggregates the small cube made of it. The cube is checkpointed, so panels
     fetched one by one do not recompute it and nothing stays pinned in
     executor memory between refreshes.
     """
     view = filtered_view(spark, data_dir, years, categories, regions, extra_columns=("month",))
-    cube = reports.dashboard_cube(view)
-    if materialize:
-        cube = cut_lineage(cube)
-    return reports.panels_from_cube(cube, reports.distinct_row_ids(view), years)
+    rollup = cut_lineage(reports.dashboard_rollup(view))
+    cube, rows = cut_lineage(reports.dashboard_cube(rollup)), cut_lineage(reports.distinct_row_ids(rollup))
+    return reports.panels_from_cube(cube, rows, years)
 
 
 def dashboard_panels(spark, data_dir, years: Years = (), categories: Names = (), regions: Names = ()):
@@ -182,9 +179,7 @@ def dashboard_panels(spark, data_dir, years: Years = (), categories: Names = (),
     the panel's display order. Every panel is an aggregate, so the ranking
     windows run over a handful of rows.
     """
-    # The cube is checkpointed once; every panel reads it, and nothing stays
-    # pinned in executor memory between refreshes.
-    panels = dashboard_refresh(spark, data_dir, years, categories, regions, materialize=True)
+    panels = dashboard_refresh(spark, data_dir, years, categories, regions)
 
     def rows(panel: str, df: DataFrame, label, value, order) -> DataFrame:
         w = Window.partitionBy(F.lit(panel)).orderBy(*order)

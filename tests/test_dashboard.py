@@ -111,3 +111,17 @@ def test_hand_made_edge_rows(spark):
          ("E", "S", 7.0), ("F", "S", None)], "city string, state string, sales double")
     top = [(r.city, r.state) for r in top_cities(cities).collect()]
     assert top == [("C", "S"), ("D", "S"), ("E", "S"), ("A", "S"), ("A", "T")]
+
+
+def test_distinct_rows_are_counted_in_the_pass_that_fills_the_cube(spark, mid_dir):
+    from salesloom.operators import reports as R
+    view = D.filtered_view(spark, mid_dir, extra_columns=("month",))
+    # Ids made up for the test: alike numbers, other prefixes, none and very long numbers.
+    odd = ["ROW_7", "ROW_07", "row_7", "7", "", "ROW_", "ROW_-7", "x" * 40, "9" * 30, "8" * 12 + "9" * 18, "ROW_64", "ROW_64 ", None, "a\n1"]
+    ids = spark.createDataFrame([(i, v) for i, v in enumerate(odd * 2)], "n int, odd_id string")
+    rows = view.limit(1).drop("row_id").join(ids).withColumnRenamed("odd_id", "row_id").select(view.columns)
+    for df in (view, view.unionByName(rows), view.limit(0)):
+        rollup = R.dashboard_rollup(df)
+        assert R.distinct_row_ids(rollup).first().total_orders == df.select("row_id").dropna().distinct().count()
+    text = R.dashboard_rollup(view)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Join Inner") == 4

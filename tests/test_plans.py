@@ -34,5 +34,5 @@ def test_numbering_never_uses_a_single_partition(spark, mid_dir):
 def test_dashboard_cube_keeps_partial_aggregation(spark, mid_dir):
     from salesloom.operators import reports
     view = D.filtered_view(spark, mid_dir, extra_columns=("month",))
-    text = plan_text(reports.dashboard_cube(view))
+    text = plan_text(reports.dashboard_rollup(view))
     assert text.count("HashAggregate") >= 2
