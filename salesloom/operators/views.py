@@ -121,6 +121,38 @@ def monthly_summary(
     )
 
 
+#: Tables that the monthly summary reads, in the order of its arguments.
+MONTHLY_TABLES = ["fact_sales", "dimension_date", "dimension_product", "dimension_location"]
+MONTH_KEYS = ["year", "month", "month_name", "category", "region"]
+
+
+def monthly_sums(fact: DataFrame, dates: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
+    """What :func:`monthly_summary` is made of, in parts that add up: those of
+    further facts can be stored beside them."""
+    margin = row_margin("profit", "sales")
+    return monthly_rows(fact, dates, products, locations).groupBy(*MONTH_KEYS).agg(
+        F.count("row_id").alias("orders"), F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"),
+        F.sum("profit").alias("profit"), F.count("profit").alias("profits"),
+        F.sum(margin).alias("margin"), F.count(margin).alias("margins"))
+
+
+def summary_of_sums(sums: DataFrame) -> DataFrame:
+    """The monthly summary of all facts whose :func:`monthly_sums` are given."""
+    return sums.groupBy(*MONTH_KEYS).agg(
+        F.sum("orders").alias("total_orders"), F.sum("sales").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"), F.sum("profit").alias("total_profit"),
+        F.try_divide(F.sum("profit"), F.sum("profits")).alias("avg_profit"),
+        F.try_divide(F.sum("margin"), F.sum("margins")).alias("avg_profit_margin"))
+
+
+def left_out_of_months(fact: DataFrame, dates: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
+    """The facts that :func:`monthly_rows` leaves out, since a dimension lacks their key."""
+    found = fact
+    for df, key in ((dates, "date_id"), (products, "product_id"), (locations, "location_id")):
+        found = found.join(df.select(key, F.lit(True).alias(f"has_{key}")).distinct(), key, "left")
+    return found.filter("has_date_id IS NULL OR has_product_id IS NULL OR has_location_id IS NULL").select(fact.columns)
+
+
 _MARGIN = "CASE WHEN sales > 0 THEN profit / sales * 100 ELSE 0 END"
 
 _VIEWS = {
@@ -130,18 +162,16 @@ _VIEWS = {
                sales, quantity, discount, profit, {_MARGIN} AS profit_margin_pct
         FROM fact_sales JOIN dimension_date d USING (date_id) JOIN dimension_location USING (location_id)
         JOIN dimension_product USING (product_id) JOIN dimension_order USING (order_id)""",
-    "v_monthly_summary": f"""
-        SELECT year, month, month_name, category, region, count(row_id) AS total_orders,
-               sum(sales) AS total_sales, sum(quantity) AS total_quantity, sum(profit) AS total_profit,
-               avg(profit) AS avg_profit, avg({_MARGIN}) AS avg_profit_margin
-        FROM fact_sales JOIN dimension_date USING (date_id) JOIN dimension_location USING (location_id)
-        JOIN dimension_product USING (product_id)
-        GROUP BY year, month, month_name, category, region""",
+    "v_monthly_summary": """
+        SELECT year, month, month_name, category, region, sum(orders) AS total_orders, sum(sales) AS total_sales,
+               sum(quantity) AS total_quantity, sum(profit) AS total_profit,
+               try_divide(sum(profit), sum(profits)) AS avg_profit, try_divide(sum(margin), sum(margins)) AS avg_profit_margin
+        FROM monthly_sums GROUP BY year, month, month_name, category, region""",
 }
 
 
 def register_views(spark: SparkSession) -> None:
-    """Create ``v_sales_summary`` and ``v_monthly_summary`` over the star tables
-    in the catalog, for this and every later session."""
+    """Create ``v_sales_summary`` and ``v_monthly_summary`` over the star tables and
+    their monthly sums in the catalog, for this and every later session."""
     for name, query in _VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

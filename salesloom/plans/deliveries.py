@@ -3,7 +3,12 @@
 A delivery is written to a folder of its own, dimensions before the facts, and
 then entered in a ledger. Readers see the loaded star and the deliveries in the
 ledger, so one that stops half-way never shows, and one that is sent again is
-recognised by its content and appends nothing.
+recognised by its content and appends nothing. Of two deliveries at once, the later
+one is written again, with numbers that follow those of the first.
+
+Each entry also holds the monthly sums of the facts it adds, so the monthly summary
+is read without the facts. Facts without a date, product or place in the warehouse
+wait in the latest entry until a delivery brings it.
 """
 
 from __future__ import annotations
@@ -11,39 +16,55 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions import calendar_parts, id_number, padded_id
-from salesloom.operators import cleansing, star
+from salesloom.operators import cleansing, star, views
 from salesloom.operators.keys import attach_ids, first_seen_ids, number_rows
 from salesloom.session import cut_lineage, output_root
-from salesloom.sources import csv_text, warehouse
+from salesloom.sources import csv_text, ledger, warehouse
 from salesloom.sources.tables import LOCATION_COLUMNS, SCHEMAS, read_star, read_table
 
 log = logging.getLogger(__name__)
 
 
-def appended_runs(spark: SparkSession, root: str) -> dict[str, str]:
-    """Folder of each delivery in the ledger of ``root``, one per delivery."""
-    try:
-        ledger = spark.read.schema("delivery string, folder string").parquet(f"{root}/ledger")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return {}
-    return {r.delivery: r.folder for r in ledger.collect()}
+#: Name of the first entry, which has the monthly sums of the star as loaded.
+LOADED_STAR = "loaded star"
+
+
+def _appended(entries: list[dict[str, str]]) -> list[str]:
+    """Folders of the deliveries among a ledger's entries."""
+    return [entry["folder"] for entry in entries if entry["delivery"] != LOADED_STAR]
+
+
+def _tables(spark: SparkSession, data_dir: str, entries: list[dict[str, str]]) -> dict[str, DataFrame]:
+    tables = read_star(spark, data_dir)
+    if runs := _appended(entries):
+        tables = {name: df.unionByName(spark.read.schema(SCHEMAS[name]).parquet(*[f"{run}/{name}" for run in runs]))
+                  for name, df in tables.items()}
+    return tables
 
 
 def warehouse_tables(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:
     """The star tables in ``data_dir`` with every delivery appended under ``root``."""
-    tables = read_star(spark, data_dir)
-    runs = appended_runs(spark, root).values()
-    if not runs:
-        return tables
-    return {name: df.unionByName(spark.read.schema(SCHEMAS[name]).parquet(*[f"{run}/{name}" for run in runs]))
-            for name, df in tables.items()}
+    return _tables(spark, data_dir, ledger.entries(spark, f"{root}/ledger"))
+
+
+def warehouse_months(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The monthly summary of :func:`warehouse_tables`, from the sums stored with
+    the loaded star and with each delivery."""
+    entries = ledger.entries(spark, f"{root}/ledger")
+    if not entries:
+        return views.monthly_summary(*[read_table(spark, data_dir, name) for name in views.MONTHLY_TABLES])
+    return views.summary_of_sums(spark.read.parquet(*[f"{entry['folder']}/monthly_sums" for entry in entries]))
+
+
+def _write_sums(tables: dict[str, DataFrame], facts: DataFrame, run: str) -> None:
+    """The monthly sums of ``facts``, and those of them that have to wait."""
+    dimensions = [tables[name] for name in views.MONTHLY_TABLES[1:]]
+    warehouse.write_table(views.monthly_sums(facts, *dimensions), f"{run}/monthly_sums")
+    warehouse.write_table(views.left_out_of_months(facts, *dimensions), f"{run}/waiting_facts")
 
 
 def _with_new_ids(known: DataFrame, lines: DataFrame, keys: list[str], id_col: str) -> tuple[DataFrame, DataFrame]:
@@ -99,12 +120,24 @@ def append_csv_delivery(
     """
     root = root or output_root(spark, "append_csv_delivery")
     lines = csv_text.csv_text_lines(spark, csv_folder) if csv_folder else read_table(spark, data_dir, "csv_lines")
-    content = lines.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_name", "line_no", "line"))).first()
-    delivery = "-".join(map(str, content))
-    runs = appended_runs(spark, root)
-    if delivery not in runs:
-        runs[delivery] = f"{root}/delivery-{uuid.uuid4().hex[:12]}"
-        append_lines(spark, warehouse_tables(spark, data_dir, root), lines, runs[delivery])
-        entry = spark.createDataFrame([(delivery, runs[delivery])], "delivery string, folder string")
-        entry.coalesce(1).write.mode("append").parquet(f"{root}/ledger")
-    return spark.read.schema(SCHEMAS["fact_sales"]).parquet(f"{runs[delivery]}/fact_sales")
+    # The same files are the same delivery, wherever they lie.
+    line = F.xxhash64(F.substring_index("file_name", "/", -1), "line_no", "line").cast("decimal(38,0)")
+    delivery = "-".join(map(str, lines.agg(F.count(F.lit(1)), F.sum(line)).first()))
+    book = f"{root}/ledger"
+    while True:
+        entries = ledger.entries(spark, book)
+        known = [entry["folder"] for entry in entries if entry["delivery"] == delivery]
+        if known:
+            return spark.read.schema(SCHEMAS["fact_sales"]).parquet(f"{known[0]}/fact_sales")
+        run = f"{root}/delivery-{uuid.uuid4().hex[:12]}"
+        tables = _tables(spark, data_dir, entries)
+        if not entries:
+            _write_sums(tables, tables["fact_sales"], run)
+            ledger.try_append(spark, book, entries, {"delivery": LOADED_STAR, "folder": run})
+            continue
+        append_lines(spark, tables, lines, run)
+        waiting = spark.read.schema(SCHEMAS["fact_sales"]).parquet(f"{run}/fact_sales", f"{entries[-1]['folder']}/waiting_facts")
+        entry = {"delivery": delivery, "folder": run}
+        _write_sums(_tables(spark, data_dir, [*entries, entry]), waiting, run)
+        if not ledger.try_append(spark, book, entries, entry):
+            log.info("another delivery came first; this one is numbered again")
