@@ -170,6 +170,15 @@ _VIEWS = {
 }
 
 
+def drop_views(spark: SparkSession) -> None:
+    """Drop the two views and the sums behind them, as far as they exist."""
+    # With the schema's name, a session's temporary view can't stand in for one.
+    schema = spark.catalog.currentDatabase()
+    for name in _VIEWS:
+        spark.sql(f"DROP VIEW IF EXISTS {schema}.{name}")
+    spark.sql(f"DROP TABLE IF EXISTS {schema}.monthly_sums")
+
+
 def register_views(spark: SparkSession) -> None:
     """Create ``v_sales_summary`` and ``v_monthly_summary`` over the star tables and
     their monthly sums in the catalog, for this and every later session."""

@@ -33,6 +33,7 @@ from salesloom.ml.features import (
 from salesloom.operators.views import sales_view_from_star
 from salesloom.plans.dashboard import SALES_VIEW_SQL
 from salesloom.session import cut_lineage, output_root
+from salesloom.sources import ledger
 from salesloom.sources.tables import read_star, read_table
 
 MODEL_NAMES = ["random_forest", "decision_tree", "knn", "svm"]
@@ -167,11 +168,15 @@ def train_all(spark: SparkSession, view: DataFrame, model_root: str, seed: int =
     tree, dt_pred = tree_predictions(p, seed)
     svm, svm_pred = svm_predictions(p, seed)
     knn_pred = knn_predictions(p)
-    store.save_schema(spark, p.schema, f"{model_root}/schema")
-    store.save_mllib(forest, f"{model_root}/random_forest")
-    store.save_mllib(tree, f"{model_root}/decision_tree")
-    store.save_svm(spark, svm, f"{model_root}/svm")
-    store.save_knn(p.train, f"{model_root}/knn")
+
+    def save(folder: str) -> None:
+        store.save_schema(spark, p.schema, f"{folder}/schema")
+        store.save_mllib(forest, f"{folder}/random_forest")
+        store.save_mllib(tree, f"{folder}/decision_tree")
+        store.save_svm(spark, svm, f"{folder}/svm")
+        store.save_knn(p.train, f"{folder}/knn")
+
+    ledger.publish(spark, model_root, save)
     parts = {"random_forest": rf_pred, "decision_tree": dt_pred, "knn": knn_pred, "svm": svm_pred}
     preds = None
     for name, df in parts.items():
@@ -214,13 +219,14 @@ class ModelSet:
 
 
 def load_models(spark: SparkSession, model_root: str) -> ModelSet:
-    """The four models and their schema as saved under ``model_root``."""
+    """The four models and their schema as last saved under ``model_root``."""
+    folder = ledger.latest_folder(spark, model_root)
     return ModelSet(
-        forest=store.load_forest(f"{model_root}/random_forest"),
-        tree=store.load_tree(f"{model_root}/decision_tree"),
-        svm=store.load_svm(spark, f"{model_root}/svm"),
-        knn_rows=store.load_knn(spark, f"{model_root}/knn"),
-        schema=store.load_schema(spark, f"{model_root}/schema"),
+        forest=store.load_forest(f"{folder}/random_forest"),
+        tree=store.load_tree(f"{folder}/decision_tree"),
+        svm=store.load_svm(spark, f"{folder}/svm"),
+        knn_rows=store.load_knn(spark, f"{folder}/knn"),
+        schema=store.load_schema(spark, f"{folder}/schema"),
     )
 
 
@@ -305,17 +311,22 @@ class SavedForest:
 
 
 def load_saved_forest(spark: SparkSession, model_root: str) -> SavedForest:
-    return SavedForest(store.load_forest(f"{model_root}/random_forest"),
-                       store.load_schema(spark, f"{model_root}/schema"))
+    folder = ledger.latest_folder(spark, model_root)
+    return SavedForest(store.load_forest(f"{folder}/random_forest"), store.load_schema(spark, f"{folder}/schema"))
 
 
 def saved_forest(spark: SparkSession, data_dir: str, model_root: str) -> SavedForest:
     """The forest saved under ``model_root``, by :func:`train_profit_models` or
     an earlier call; it is trained and saved there only when none is."""
-    if not store.is_saved(spark, f"{model_root}/schema"):
+    if not ledger.latest_folder(spark, model_root):
         p = prepared(spark, data_dir)
-        store.save_mllib(models.train_random_forest(p.train), f"{model_root}/random_forest")
-        store.save_schema(spark, p.schema, f"{model_root}/schema")
+        forest = models.train_random_forest(p.train)
+
+        def save(folder: str) -> None:
+            store.save_mllib(forest, f"{folder}/random_forest")
+            store.save_schema(spark, p.schema, f"{folder}/schema")
+
+        ledger.publish(spark, model_root, save)
     return load_saved_forest(spark, model_root)
 
 

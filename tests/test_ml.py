@@ -184,6 +184,21 @@ def test_save_reload_and_score(spark, mid_dir, scratch_dir):
     check_streamed_scores(spark, mid_dir, f"{scratch_dir}/scoring", f"{scratch_dir}/models")
 
 
+def test_stopped_save_leaves_the_saved_model(spark, mid_dir, scratch_dir, monkeypatch):
+    root = f"{scratch_dir}/stopped-save"
+    scenarios = spark.read.parquet(f"{mid_dir}/what_if_inputs.parquet").count()
+    for part in ("save_mllib", "save_schema"):
+        def stop(*_args):
+            raise KeyboardInterrupt
+        with monkeypatch.context() as patched:
+            patched.setattr(TR.store, part, stop)
+            with pytest.raises(KeyboardInterrupt):
+                TR.score_what_if(spark, mid_dir, root)
+        assert TR.ledger.latest_folder(spark, root) is None
+    assert TR.score_what_if(spark, mid_dir, root).count() == scenarios
+    assert len(TR.ledger.entries(spark, f"{root}/ledger")) == 1
+
+
 def check_discounts(spark, mid_dir, saved, model_root):
     scenarios = spark.read.parquet(f"{mid_dir}/what_if_inputs.parquet").limit(60)
     got = {r.scenario_id: r for r in TR.highest_profitable_discounts(scenarios, saved).collect()}

@@ -129,6 +129,17 @@ def test_star_csv_round_trip_keeps_values(spark, mid_dir, scratch_dir):
         assert back[table].exceptAll(df).count() == 0 and df.exceptAll(back[table]).count() == 0
 
 
+def test_second_export_takes_the_place_of_the_first(spark, small_dir, mid_dir, scratch_dir):
+    from salesloom.sources.ledger import latest_folder
+    from salesloom.sources.star_files import read_star_csv
+    folder = f"{scratch_dir}/repeated-export"
+    for data in (mid_dir, small_dir):
+        rows = {r.table_name: r.row_count for r in W.export_star_csv(spark, data, folder).collect()}
+        exported = read_star_csv(spark, latest_folder(spark, folder))
+        for name, df in exported.items():
+            assert rows[name] == df.count() == spark.read.parquet(f"{data}/{name}.parquet").count()
+
+
 def test_snake_case_and_reset(spark, scratch_dir):
     from salesloom.sources.star_files import reset_star, snake_case
     assert [snake_case(h) for h in ["Order ID", "Sub-Category", "Ship Mode", "Profit"]] == \
