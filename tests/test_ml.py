@@ -93,9 +93,9 @@ def test_knn_compares_few_pairs():
     def compared(n):
         rng = np.random.default_rng(1)
         rows, queries = rng.normal(size=(n, 3)), rng.normal(size=(100, 3))
-        pivots = rows[:math.isqrt(n)]
-        cell = ((rows[:, None] - pivots[None]) ** 2).sum(2).argmin(1)
-        cells = knn.Cells(pivots, np.bincount(cell, minlength=len(pivots)))
+        cells = knn.Cells(rows[:math.isqrt(n)])
+        cell = cells.cells_of(rows)
+        cells.sizes = np.bincount(cell, minlength=len(cells.pivots))
         distances = np.sqrt(((queries[:, None] - rows[None]) ** 2).sum(2))
         bound = np.sort(distances, axis=1)[:, 4]
         visited = cells.within(queries, bound)
@@ -106,6 +106,18 @@ def test_knn_compares_few_pairs():
     assert compared(20_000) < 5 * compared(2_000)
 
 
+def test_rows_find_their_cell_with_few_comparisons():
+    # A hundred times the rows: ten times the pivots, but about three times the comparisons of a row.
+    def compared(n):
+        rng = np.random.default_rng(3)
+        cells, rows = knn.Cells(rng.normal(size=(math.isqrt(n), 4))), rng.normal(size=(500, 4))
+        branch = np.searchsorted(cells.starts, cells.cells_of(rows), side="right") - 1
+        return np.mean(len(cells.centres) + np.diff(cells.starts)[branch])
+
+    few, many = compared(10 ** 6), compared(10 ** 8)
+    assert few < 0.1 * math.isqrt(10 ** 6) and many < 4.5 * few
+
+
 def test_svm_probability_is_calibrated(prepared):
     model = TR.models.train_svm(prepared.train, len(prepared.train.first()["scaled"]))
     rows = model.predict(prepared.test, ["is_profit"]).collect()
