@@ -41,7 +41,9 @@ def exact_duplicates(
     blocks = staged(
         rows.withColumn("h", F.xxhash64("packed")).join(repeated, "h", "left_semi")
         .select("doc_id", "h", "n_chars", F.posexplode(whole).alias("at", "block")), "dedup-blocks")
-    named = _with_names(blocks, ["block"])
+    # Blocks of repetitive text look small in their files but aren't in memory,
+    # so they must not be broadcast.
+    named = _with_names(blocks, ["block"], join="merge")
     left = named.agg(F.max("at")).first()[0] or 0
     while True:
         named = named.groupBy("doc_id", "h", F.shiftright("at", 1).alias("at")).agg(
@@ -69,9 +71,9 @@ def exact_duplicates(
                 keep_id.eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256"))
 
 
-def _with_names(df: DataFrame, parts: list[str]) -> DataFrame:
+def _with_names(df: DataFrame, parts: list[str], join: str | None = None) -> DataFrame:
     """``df`` with the integer name of its parts in their place. Names follow
-    the sorted order of the distinct parts."""
+    the sorted order of the distinct parts. ``join`` asks for a kind of join."""
     names = staged(df.select(*parts).distinct().sort(*parts)
                    .withColumn("name", F.monotonically_increasing_id()), "dedup-names")
-    return df.join(names, parts).drop(*parts)
+    return df.join(names.hint(join) if join else names, parts).drop(*parts)
