@@ -165,7 +165,7 @@ def test_svm_separates_rings(spark):
     # Two concentric rings made up for the test; no line separates them.
     rng = np.random.default_rng(4)
     turn, outer = rng.uniform(0, 2 * np.pi, 600), rng.integers(0, 2, 600)
-    rows = [(f"R{i:03}", int(o), [(1 + 2.0 * o) * math.cos(t), (1 + 2.0 * o) * math.sin(t)]) for i, (t, o) in enumerate(zip(turn, outer))]
+    rows = [(f"R{i:03}", int(o), [(1 + 2.0 * o) * math.cos(t), (1 + 2.0 * o) * math.sin(t)]) for i, (t, o) in enumerate(zip(turn.tolist(), outer.tolist()))]
     train = spark.createDataFrame(rows, "row_id string, is_profit int, scaled array<double>").repartition(5)
     model = TR.models.train_svm(train, 2)
     got = model.predict(train, ["is_profit"]).collect()
