@@ -73,7 +73,11 @@ def exact_duplicates(
 
 def _with_names(df: DataFrame, parts: list[str], join: str | None = None) -> DataFrame:
     """``df`` with the integer name of its parts in their place. Names follow
-    the sorted order of the distinct parts. ``join`` asks for a kind of join."""
-    names = staged(df.select(*parts).distinct().sort(*parts)
-                   .withColumn("name", F.monotonically_increasing_id()), "dedup-names")
+    the order of the distinct parts, sorted by hash first. ``join`` asks for a
+    kind of join."""
+    # Ranges of hashes, since ranges of the parts would be chosen from a sample of
+    # whole blocks on the driver.
+    names = staged(
+        df.select(*parts).distinct().withColumn("_h", F.xxhash64(*parts)).repartitionByRange("_h")
+        .sortWithinPartitions("_h", *parts).drop("_h").withColumn("name", F.monotonically_increasing_id()), "dedup-names")
     return df.join(names.hint(join) if join else names, parts).drop(*parts)
