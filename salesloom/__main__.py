@@ -11,9 +11,9 @@ import argparse
 import inspect
 import sys
 
-from salesloom.plans import customers, dashboard, lines, training, warehouse
+from salesloom.plans import customers, dashboard, deliveries, lines, training, warehouse
 
-MODULES = [dashboard, customers, lines, warehouse, training]
+MODULES = [dashboard, customers, lines, warehouse, deliveries, training]
 
 
 def jobs() -> dict:
@@ -37,6 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--years", type=int, nargs="*", default=())
     parser.add_argument("--categories", nargs="*", default=())
     parser.add_argument("--regions", nargs="*", default=())
+    parser.add_argument("--model-root", help="folder of saved models, to score with the latest")
+    parser.add_argument("--root", help="folder that holds a warehouse's deliveries")
+    parser.add_argument("--csv-folder", help="folder of headed CSV files to deliver")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--master", default=None, help="Spark master for a local run")
@@ -52,8 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = local_session(master=args.master) if args.master else SparkSession.builder.getOrCreate()
     fn = registry[args.job]
     accepted = inspect.signature(fn).parameters
-    kwargs = {k: v for k, v in (("years", args.years), ("categories", args.categories),
-                                 ("regions", args.regions)) if k in accepted and v}
+    kwargs = {k: v for k, v in vars(args).items() if k in accepted and k not in ("job", "data_dir") and v}
     result = fn(spark, args.data_dir, **kwargs)
     if isinstance(result, dict):
         for name, df in result.items():
