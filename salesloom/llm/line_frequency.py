@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesloom.llm.exact_dedup import SPACES
 from salesloom.llm.storage import staged
+from salesloom.operators.key_bitmaps import with_possible_members
 
 BREAK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -46,10 +47,11 @@ def quality_rules(
     line_docs: int = 20, line_share: float = 0.02, min_left: float = 0.5,
     id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
 ) -> DataFrame:
-    """Statistics of every text and whether it passes all rules.
+    """Statistics of every text, whether it passes all rules, and the text without
+    its frequent lines.
 
     One row per input row: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, n_frequent_words, kept. The base rules fail
+    n_repeat_words, base_failed, n_frequent_words, kept, text. The base rules fail
     texts with fewer than ``min_words`` words or more than ``max_repeat_share``
     of them in repeated three-word windows.
 
@@ -57,8 +59,9 @@ def quality_rules(
     host when at least ``line_docs`` different texts there have it, and more
     than ``line_share`` of the host's texts. Copies of a text count once. A
     document is depleted, and goes, when less than ``min_left`` of its words
-    are left without its frequent lines. Null texts have no words; documents
-    without a host form one of their own.
+    are left without its frequent lines. The statistics are those of the whole
+    text. Null texts have no words and become empty; documents without a host
+    form one of their own.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).alias("host"), text.alias("text"),
@@ -73,7 +76,7 @@ def quality_rules(
             F.col("n_words").cast("long").alias("n_words"), without(SPACES).alias("word_chars"),
             (F.length("text") - without(SYMBOLS)).alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            "n_repeat_words",
+            "n_repeat_words", "text",
             F.transform("lines", lambda line: F.struct(
                 F.xxhash64(plain(line)).alias("line"), F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))).alias("lines")),
         "line-facts")
@@ -89,11 +92,18 @@ def quality_rules(
         "frequent-lines")
     removed = (
         of_lines.join(frequent, (F.col("line") == F.col("shared")) & F.col("host").eqNullSafe(F.col("on_host")), "left_semi")
-        .groupBy("row").agg(F.sum("words").alias("n_frequent_words")))
+        .groupBy("row").agg(F.sum("words").alias("n_frequent_words"), F.collect_set("line").alias("gone")))
+    removed = staged(removed, "frequent-lines-of-texts")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words"))
     left = F.col("n_words") - F.col("n_frequent_words")
-    return (
-        facts.join(removed, "row", "left").fillna(0, ["n_frequent_words"])
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                failed.alias("base_failed"), "n_frequent_words",
-                (~failed & (left >= min_left * F.col("n_words"))).alias("kept")))
+    stays = lambda line: (F.trim(line, F.lit(SPACES)) == "") | ~F.array_contains("gone", F.xxhash64(plain(line)))
+    cut = F.array_join(F.filter(F.split("text", "\n"), stays), "\n")
+
+    # Only texts that may lose a line are sent to meet what they lose.
+    marked = with_possible_members(facts.drop("lines"), removed, ["row"], "may_lose")
+    met = marked.where("may_lose").join(removed, "row", "left").withColumn(
+        "text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(cut))
+    return met.unionByName(marked.where("NOT may_lose"), allowMissingColumns=True).fillna(0, ["n_frequent_words"]).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), "n_frequent_words",
+        (~failed & (left >= min_left * F.col("n_words"))).alias("kept"), "text")

@@ -77,7 +77,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Text statistics of every document and whether the quality rules keep it."""
+    """Text statistics of every document, whether the quality rules keep it, and its
+    text without the lines that its host repeats."""
     return line_frequency.quality_rules(documents(spark, folder))
 
 

@@ -178,11 +178,15 @@ def test_quality_rules(docs, spark):
         lines = [line for line in text.split("\n") if line.strip()]
         assert (row["n_words"], row["word_chars"], row["n_dup_lines"], row["n_repeat_words"]) == (
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
+        assert row["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text)) and row["text"] == text
+        assert row["base_failed"] == (len(words) < 50 or 2 * len(repeated) > len(words))
     menu = " ".join(f"menu{i}" for i in range(60))
     own = lambda i, n: " ".join(f"{chr(97 + i // 10)}{chr(97 + i % 10)}x{k}" for k in range(n))
-    rows = [(i, f"{menu}\n{own(i, 30 if i < 25 else 90)}", "host") for i in range(50)]
+    rows = [(i, f"{menu}\n\n{own(i, 30 if i < 25 else 90)}\n{i}", "host") for i in range(50)]
     got = by_id(line_frequency.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")))
-    assert {r["n_frequent_words"] for r in got.values()} == {60}
+    # The menu and the page numbers go, the blank line stays.
+    assert {r["n_frequent_words"] for r in got.values()} == {61}
+    assert all(r["text"] == "\n" + own(i, 30 if i < 25 else 90) for i, r in got.items())
     assert all(r["kept"] == (i >= 25) for i, r in got.items())
 
 
