@@ -2,6 +2,7 @@
 itself, including a restart between landings."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
@@ -9,10 +10,10 @@ from salesloom.sources.tables import ORDER_LINES_SCHEMA
 from salesloom.streaming import daily_sales, ingest
 
 
-def _line(line_no, order_id, order_date, category, sales, received, discount=0.1, customer="C1"):
+def _line(line_no, order_id, order_date, category, sales, received, discount=0.1, customer="C1", profit=1.0):
     # Order lines made up for the test.
     return (line_no, order_id, order_date, "Std", customer, "N", "City", "S", "R", "P1",
-            category, "Sub", sales, 1, discount, 1.0, received)
+            category, "Sub", sales, 1, discount, profit, received)
 
 
 def _land(spark, rows, landing):
@@ -27,7 +28,7 @@ def test_ingest_keeps_earliest_copy_and_survives_restart(spark, scratch_dir):
         _line(5, "O1", "1/2/2024", "A", 10.0, t0 + dt.timedelta(minutes=2)),
         _line(3, "O1", "1/2/2024", "A", 10.0, t0 + dt.timedelta(minutes=1)),   # same content, earlier
         _line(4, "O1", "1/2/2024", "A", 10.0, t0 + dt.timedelta(minutes=1)),   # tie on time: larger line_no
-        _line(6, "O2", "2024-02-30", "B", 5.0, t0),                            # invalid date stays a row
+        _line(6, "O2", "2024-02-30", "B", 5.0, t0, profit=float("nan")),       # invalid date stays a row
         _line(7, None, "1/2/2024", "B", 5.0, t0),                              # missing key: quarantined
         _line(8, "O3", "1/2/2024", "B", float("nan"), t0),                     # NaN sales: quarantined
     ]
@@ -42,7 +43,7 @@ def test_ingest_keeps_earliest_copy_and_survives_restart(spark, scratch_dir):
     ingest.run_until_caught_up(ingest.start_ingest(spark, landing, out, bad, ckpt, available_now=True))
     clean = {r.line_no: r for r in spark.read.schema(ingest.CLEAN_SCHEMA).parquet(out).collect()}
     assert sorted(clean) == [3, 6, 10]
-    assert clean[6].order_date is None and clean[3].order_date == dt.date(2024, 1, 2)
+    assert clean[6].order_date is None and math.isnan(clean[6].profit) and clean[3].order_date == dt.date(2024, 1, 2)
     rules = {r.line_no: r.failed_rule for r in spark.read.parquet(bad).collect()}
     assert rules == {7: "missing_order_id", 8: "invalid_sales"}
 
