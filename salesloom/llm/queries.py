@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,8 +89,10 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data replaced by surrogates."""
-    return surrogates.replace_personal_data(documents(spark, folder), key=os.environ.get("SURROGATE_KEY", "local"))
+    """Every document with its personal data replaced by surrogates. They follow from
+    the secret in SURROGATE_KEY; without one, each run draws a key that nobody learns."""
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    return surrogates.replace_personal_data(documents(spark, folder), key)
 
 
 def documents_without_copied_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -253,6 +253,23 @@ def test_whole_names_and_later_mentions_are_replaced(spark):
     assert out[5].startswith("Holt stays here, no title. Call ")
 
 
+def test_names_without_title_are_learned(spark):
+    # Invented people, accounts and addresses; the account number is a published example.
+    texts = [
+        "Anna Holt wrote this. Contact Anna Holt, or Holt alone.", "Mrs Anna Holt", "Dr. Anna Holt", "Holt Street, Anna May",
+        "Mr Παπαδόπουλος", "pay DE89 3704 0044 0532 0130 00 now", "pay DE88 3704 0044 0532 0130 00 now",
+        "from 2001:db8:85a3::8a2e:370:7334 and fe80::1, not at 12:30:45 or std::vector", "Anna Holt wrote this. Contact Anna Holt, or Holt alone.",
+    ]
+    got = by_id(surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), key="k"))
+    out = [got[i]["text"] for i in range(len(texts))]
+    anna, holt = re.fullmatch(r"Mrs (\w+) (\w+)", out[1]).groups()
+    assert out[0] == out[8] == f"{anna} {holt} wrote this. Contact {anna} {holt}, or {holt} alone." and got[0]["n_replaced"] == 5
+    assert re.fullmatch(r"Dr\. \w+ley \w+ley", out[2]) and out[3] == texts[3] and re.fullmatch(r"Mr [Α-Ω][α-ω]+ος", out[4])
+    account = re.fullmatch(r"pay (DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d) now", out[5])[1].replace(" ", "")
+    assert int(account[4:] + "1314" + account[2:4]) % 97 == 1 and account != "DE89370400440532013000" and out[6] == texts[6]
+    assert re.fullmatch(r"from 2001(:\w+){7} and 2001(:\w+){7}, not at 12:30:45 or std::vector", out[7]) and "370:7334" not in out[7]
+
+
 def test_surrogates_stay_distinct(spark):
     # More names than two syllables can tell apart, so many have to draw again.
     names = spark.range(600).select(F.lit("name").alias("kind"), F.lit("male").alias("gender"),
