@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesloom.ml import evaluation, knn
+from salesloom.ml import evaluation, knn, models
 from salesloom.plans import training as TR
 from tests.conftest import assert_same_rows
 
@@ -37,6 +37,21 @@ def test_scaling_law(prepared):
     assert np.all(np.isclose(std, 1) | np.isclose(std, 0))
 
 
+def test_scaled_indicators_are_constants(prepared):
+    # Arithmetic for every row and level is slow; only the three numbers need it.
+    plan = prepared.rows.select("scaled")._jdf.queryExecution().analyzed().toString()
+    assert plan.count(" / ") == 3
+    for r in prepared.rows.limit(50).collect():
+        scaling = prepared.scaling
+        assert r.scaled == [(x - m) / s for x, m, s in zip(r.features, scaling.means, scaling.stds)]
+
+
+def test_kernel_width_follows_all_entries(spark):
+    x = np.random.default_rng(5).normal(size=(50, 3)) * [1, 2, 3] + [0, 5, 1]
+    train = spark.createDataFrame([(row,) for row in x.tolist()], "scaled array<double>")
+    assert math.isclose(models.rbf_gamma(train, 3), 1 / (3 * x.var()))
+
+
 def _accept(pred, margin=0.02):
     rows = pred.collect()
     acc = sum(r.is_profit == r.prediction for r in rows) / len(rows)
