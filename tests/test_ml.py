@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesloom.ml import evaluation, knn, models
+from salesloom.ml import evaluation, features, knn, models
 from salesloom.plans import training as TR
 from tests.conftest import assert_same_rows
 
@@ -37,6 +37,16 @@ def test_scaling_law(prepared):
     assert np.all(np.isclose(std, 1) | np.isclose(std, 0))
 
 
+def test_training_tasks_hold_few_rows(spark):
+    # Made-up sales; 20 rows a task must hold however many rows there are.
+    rows = spark.range(2000).selectExpr(
+        "concat('R', id) AS row_id", "1 AS is_profit", "0.1D AS discount", "1 AS quantity", "id * 1.5D AS sales",
+        "'a' AS category", "'b' AS sub_category", "'c' AS ship_mode", "'d' AS region", "1D AS profit")
+    split = features.assign_split(rows, task_rows=20)
+    assert split.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 60
+    assert split.filter("is_test").count() == 400 and split.select("rid").distinct().count() == 2000
+
+
 def test_scaled_indicators_are_constants(prepared):
     # Arithmetic for every row and level is slow; only the three numbers need it.
     plan = prepared.rows.select("scaled")._jdf.queryExecution().analyzed().toString()
