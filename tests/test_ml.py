@@ -113,6 +113,15 @@ def test_knn_without_training_rows(spark):
         assert [(r.prediction, r.probability) for r in search(train, test).collect()] == [(0, 0.0)]
 
 
+def test_knn_spreads_queries_over_tasks(spark):
+    # Made-up points, all in one partition at first.
+    queries = spark.range(0, 400, 1, 1).selectExpr("id AS qid", "array(double(id), 1D) AS x")
+    cells = knn.Cells(np.array([[0.0, 1.0], [300.0, 1.0]]))
+    cells.sizes += 10
+    tasks = knn._nearest_visits(queries, cells, k=5, probes=1).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 100
+
+
 def test_knn_compares_few_pairs():
     # Ten times the training rows must cost a query far less than ten times the comparisons.
     def compared(n):
