@@ -80,6 +80,12 @@ def test_forest_and_tree_accept(prepared):
     assert tree.depth <= 3
 
 
+def test_forest_keeps_the_nodes_of_rows(spark):
+    # Walking down a hundred trees again in each pass is most of the work.
+    rows = spark.range(40).selectExpr("int(id % 2) AS is_profit", "array(double(id % 2), double(id)) AS features")
+    assert models.train_random_forest(rows, trees=2).getCacheNodeIds()
+
+
 def test_knn_matches_brute_force(prepared):
     pred = {r.rid: r for r in TR.knn_predictions(prepared).collect()}
     train = prepared.train.select("row_id", "is_profit", "scaled").collect()
