@@ -146,6 +146,22 @@ def test_knn_compares_few_pairs():
     assert compared(20_000) < 5 * compared(2_000)
 
 
+def test_knn_finds_nearest_cells():
+    rng = np.random.default_rng(6)
+    cells, queries = knn.Cells(rng.normal(size=(400, 3))), rng.normal(size=(100, 3))
+    cells.sizes = rng.integers(0, 9, 400)
+    near = cells.nearest(queries, 5, 3)
+    branches = knn._squared_distances(queries, cells.centres).argsort(axis=1)
+    assert near == [cells._enough(x, b, 5, 3) for x, b in zip(queries, branches)]
+    assert all(len(c) >= 3 and cells.sizes[c].sum() >= 5 and cells.sizes[c].all() for c in near)
+
+
+def test_knn_cells_hold_few_rows(spark):
+    rows = spark.range(10_000).selectExpr("concat('R', id) AS row_id", "1 AS is_profit", "array(double(id), 1D) AS scaled")
+    cells = knn._cut_into_cells(rows, 5, "scaled")[1]
+    assert cells.sizes.sum() == 10_000 and cells.sizes.mean() < 40
+
+
 def test_rows_find_their_cell_with_few_comparisons():
     # A hundred times the rows: ten times the pivots, but about three times the comparisons of a row.
     def compared(n):
