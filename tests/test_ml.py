@@ -146,6 +146,23 @@ def test_knn_compares_few_pairs():
     assert compared(20_000) < 5 * compared(2_000)
 
 
+def test_knn_skips_cells_out_of_range():
+    # Made-up rows: one wide number and six indicators, whose values lie far apart.
+    rng = np.random.default_rng(2)
+    rows = np.column_stack([rng.exponential(5, 20_000), 3.0 * rng.integers(0, 2, (20_000, 6))])
+    queries, cells = rows[:200] + [0.001, *[0] * 6], knn.Cells(rows[::40])
+    cell = cells.cells_of(rows)
+    cells.sizes = np.bincount(cell, minlength=len(cells.pivots))
+    for c in np.unique(cell):
+        cells.lows[c], cells.highs[c] = rows[cell == c].min(axis=0), rows[cell == c].max(axis=0)
+    distances = np.sqrt(((queries[:, None] - rows[None]) ** 2).sum(2))
+    bound = np.sort(distances, axis=1)[:, 4]
+    visited = cells.within(queries, bound)
+    for q, seen in enumerate(visited):
+        assert set(cell[distances[q] <= bound[q]]) <= set(seen)
+    assert np.mean([len(seen) for seen in visited]) < 1.5
+
+
 def test_knn_finds_nearest_cells():
     rng = np.random.default_rng(6)
     cells, queries = knn.Cells(rng.normal(size=(400, 3))), rng.normal(size=(100, 3))
