@@ -47,6 +47,11 @@ def test_training_tasks_hold_few_rows(spark):
     assert split.filter("is_test").count() == 400 and split.select("rid").distinct().count() == 2000
 
 
+def test_tasks_of_tree_learners_stay_small(spark):
+    # A forest keeps about 2 kB for each row of a task.
+    assert features.task_count(spark.range(600_000), features.TASK_ROWS)
+
+
 def test_scaled_indicators_are_constants(prepared):
     # Arithmetic for every row and level is slow; only the three numbers need it.
     plan = prepared.rows.select("scaled")._jdf.queryExecution().analyzed().toString()
