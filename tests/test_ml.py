@@ -124,6 +124,13 @@ def test_knn_without_training_rows(spark):
         assert [(r.prediction, r.probability) for r in search(train, test).collect()] == [(0, 0.0)]
 
 
+def test_knn_answers_a_query_without_neighbours(spark):
+    train = spark.createDataFrame([(f"R{i}", 1, [float(i), 2.0]) for i in range(9)], "row_id string, is_profit int, scaled array<double>")
+    test = spark.createDataFrame([(1, "Q", 1, [math.inf, 2.0]), (2, "Q", 1, [1.0, 2.0])],
+                                 "qid long, row_id string, is_profit int, scaled array<double>")
+    assert sorted((r.qid, r.probability) for r in knn.knn_predict(train, test).collect()) == [(1, 0.0), (2, 1.0)]
+
+
 def test_knn_spreads_queries_over_tasks(spark):
     # Made-up points, all in one partition at first.
     queries = spark.range(0, 400, 1, 1).selectExpr("id AS qid", "array(double(id), 1D) AS x")
@@ -168,6 +175,28 @@ def test_knn_skips_cells_out_of_range():
     assert np.mean([len(seen) for seen in visited]) < 1.5
 
 
+def test_knn_looks_through_a_cell_by_its_tree(monkeypatch):
+    # Made-up rows: two numbers and three indicators, with many equal rows and distances.
+    rng, measure, pairs = np.random.default_rng(5), knn._squared_distances, []
+    monkeypatch.setattr(knn, "_squared_distances", lambda a, b: pairs.append(len(a) * len(b)) or measure(a, b))
+
+    def compared(n):
+        rows = np.column_stack([rng.exponential(5, n).round(2), rng.integers(0, 9, n), 3.0 * rng.integers(0, 2, (n, 3))])
+        queries = np.vstack([rows[:150], rows[:50] + [0.005, 0.5, 0, 0, 0]])
+        pairs.clear()
+        q, row, dist = knn._nearest_rows(queries, rows, 5, np.full(200, np.inf))
+        total = sum(pairs)
+        exact = ((queries[:, None] - rows[None]) ** 2).sum(2)
+        assert row.reshape(200, 5).tolist() == np.argsort(exact, axis=1, kind="stable")[:, :5].tolist()
+        assert np.allclose(dist.reshape(200, 5) ** 2, np.sort(exact, axis=1)[:, :5])
+        # A bound leaves out what is farther.
+        assert len(knn._nearest_rows(queries, rows, 5, np.zeros(200))[0]) == (np.sort(exact, axis=1)[:, :5] == 0).sum()
+        return total / len(queries)
+
+    few, many = compared(3_000), compared(30_000)
+    assert many < 1_500 and many < 2 * few
+
+
 def test_knn_finds_nearest_cells():
     rng = np.random.default_rng(6)
     cells, queries = knn.Cells(rng.normal(size=(400, 3))), rng.normal(size=(100, 3))
